@@ -48,3 +48,34 @@ def dedupe_bronze(raw_videos: DataFrame) -> DataFrame:
         for c in ("published_at", "title", "description", "channel_title", "url", "mentioned_foods", "year")]
     keep = raw_videos.where(F.col("video_id").isNotNull())
     return first_per_key(keep, ["video_id"], order).select(*raw_videos.columns)
+
+
+# Reference SQL (DuckDB) over ``raw_videos`` and ``processed_videos``.
+
+LEDGER_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT video_id FROM raw_videos WHERE video_id IS NOT NULL),
+l AS (SELECT DISTINCT video_id FROM processed_videos WHERE video_id IS NOT NULL)
+SELECT video_id, 'bronze_only' AS side FROM r WHERE video_id NOT IN (SELECT video_id FROM l)
+UNION ALL
+SELECT video_id, 'ledger_only' AS side FROM l WHERE video_id NOT IN (SELECT video_id FROM r)
+"""
+
+KEYWORD_PROVENANCE_AUDIT_SQL = """
+WITH rows AS (
+  SELECT video_id, mentioned_foods, lower(coalesce(title, '')) || ' ' || lower(description) AS text
+  FROM raw_videos WHERE video_id IS NOT NULL AND mentioned_foods IS NOT NULL),
+listed AS (
+  SELECT DISTINCT video_id, k AS keyword FROM (
+    SELECT video_id, lower(trim(unnest(string_split(mentioned_foods, ',')), ' ')) AS k FROM rows)
+  WHERE k <> '')
+SELECT l.video_id, l.keyword FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM rows r WHERE r.video_id = l.video_id AND contains(r.text, l.keyword))
+"""
+
+DEDUPE_BRONZE_SQL = """
+SELECT video_id, title, description, channel_title, published_at, url, mentioned_foods, year, loaded_at
+FROM raw_videos WHERE video_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY loaded_at DESC NULLS LAST,
+  published_at ASC NULLS FIRST, title ASC NULLS FIRST, description ASC NULLS FIRST,
+  channel_title ASC NULLS FIRST, url ASC NULLS FIRST, mentioned_foods ASC NULLS FIRST, year ASC NULLS FIRST) = 1
+"""

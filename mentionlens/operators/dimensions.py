@@ -113,3 +113,35 @@ def upsert_dim_channels(stored: DataFrame, stage: DataFrame, run_ts: str | datet
                             "left_anti").select(*CHANNEL_COLUMNS)
     added = build_dim_channels(stage, run_ts, existing=stored)
     return updated.unionByName(untouched).unionByName(added)
+
+
+# Reference SQL (DuckDB).  Relations: food_mentions, stage_videos, nutrients_by_name.
+# Keys are numbered in natural-key order, as assign_surrogate_keys does.
+
+DIM_FOODS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n.food_name) AS BIGINT) AS food_key, n.food_name,
+  lower(trim(n.food_name, ' ')) AS food_name_normalized,
+  lower(trim(n.food_name, ' ')) IN ('carbohydrates', 'protein', 'fat') AS is_macronutrient,
+  lower(trim(n.food_name, ' ')) IN ('protein bar', 'energy gel', 'energy bar', 'sports drink') AS is_sports_nutrition,
+  lower(trim(n.food_name, ' ')) IN ('egg', 'banana', 'rice', 'oatmeal', 'pasta', 'chicken', 'yogurt', 'milk',
+                                     'coffee', 'fruit') AS is_whole_food,
+  u.fdc_id AS usda_fdc_id, coalesce(u.protein_g, 0.0) AS protein_g, coalesce(u.carbs_g, 0.0) AS carbs_g,
+  coalesce(u.fat_g, 0.0) AS fat_g, coalesce(u.calories, 0.0) AS calories
+FROM (SELECT DISTINCT food_name FROM food_mentions WHERE food_name IS NOT NULL) n
+LEFT JOIN nutrients_by_name u ON u.name_normalized = lower(trim(n.food_name, ' '))
+"""
+
+CHANNEL_STATS_SQL = """
+SELECT lower(trim(channel_title_clean, ' ')) AS channel_title_normalized,
+  min(channel_title_clean) AS channel_title, min(published_date) AS first_video_date,
+  count(DISTINCT video_id) AS total_videos
+FROM stage_videos WHERE channel_title_clean IS NOT NULL
+GROUP BY 1
+"""
+
+DIM_CHANNELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY channel_title_normalized) AS BIGINT) AS channel_key, channel_title,
+  channel_title_normalized, first_video_date, total_videos,
+  TIMESTAMP '2026-08-02 02:00:00' AS created_at, TIMESTAMP '2026-08-02 02:00:00' AS updated_at
+FROM channel_stats
+"""

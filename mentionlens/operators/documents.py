@@ -26,3 +26,13 @@ def document_term_mentions(documents: DataFrame, vocab: Vocabulary, id_col: str
     found = documents.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.explode(per_food).alias("m"))
     return found.select("doc_id", "m.food_name", F.col("m.n_keywords").cast("int").alias("n_keywords"))
+
+
+# Reference SQL (DuckDB) over ``documents`` and ``food_lexicon``.
+
+DOCUMENT_TERM_MENTIONS_SQL = """
+SELECT d.doc_id, l.canonical_name AS food_name, CAST(count(*) AS INTEGER) AS n_keywords
+FROM documents d JOIN food_lexicon l ON l.match_order IS NOT NULL AND contains(lower(d.text), l.keyword)
+WHERE d.text IS NOT NULL
+GROUP BY 1, 2
+"""

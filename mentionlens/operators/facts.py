@@ -60,3 +60,23 @@ def fact_time_slice(fact: DataFrame, start: str, end: str) -> DataFrame:
     """Fact rows with start <= published_at < end (a literal range, pushed to the Parquet scan)."""
     ts = F.col("published_at")
     return fact.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+
+
+# Reference SQL (DuckDB).  Relations: food_mentions, current_videos, dim_foods,
+# dim_channels, calendar_days; the run time is 2026-08-02 02:00:00.
+
+FACT_MENTIONS_SQL = """
+SELECT m.video_id || '_' || CAST(f.food_key AS VARCHAR) AS mention_key, m.video_id, c.date_key, f.food_key,
+  ch.channel_key, v.title_clean AS video_title, v.published_at, CAST(1 AS INTEGER) AS mention_count,
+  TIMESTAMP '2026-08-02 02:00:00' AS created_at
+FROM food_mentions m
+JOIN dim_foods f ON f.food_name_normalized = m.food_name AND f.food_key IS NOT NULL
+JOIN current_videos v ON v.video_id = m.video_id
+JOIN dim_channels ch ON ch.channel_title_normalized = lower(trim(v.channel_title_clean, ' '))
+JOIN calendar_days c ON c.full_date = m.published_date
+"""
+
+FACT_TIME_SLICE_SQL = """
+SELECT * FROM fact_mentions
+WHERE published_at >= TIMESTAMP '2024-01-01 00:00:00' AND published_at < TIMESTAMP '2024-07-01 00:00:00'
+"""

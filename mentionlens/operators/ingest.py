@@ -142,3 +142,86 @@ def search_phrase_yield(pages: DataFrame, raw_videos: DataFrame, ledger: DataFra
         "query_pos", "search_phrase", "pages", "usable_pages",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("hits", "tagged_hits", "tagged_videos", "new_videos")])
+
+
+# Reference SQL (DuckDB).  Relations: search_hits (parsed pages), raw_videos,
+# processed_videos, food_lexicon; the run time is 2026-08-02 02:00:00.
+
+SEARCH_KEYWORDS_SQL = """
+SELECT list(keyword ORDER BY match_order) AS keywords FROM food_lexicon WHERE match_order IS NOT NULL
+"""
+
+TAGGED_HITS_SQL = """
+SELECT h.*, array_to_string(found, ',') AS mentioned_foods, CAST(len(found) AS INTEGER) AS n_keywords,
+  try_strptime(replace(substr(published_text, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS published_at
+FROM (
+  SELECT h.*, list_filter(k.keywords,
+           lambda kw: contains(lower(coalesce(h.title, '')) || ' ' || lower(h.description), kw)) AS found
+  FROM search_hits h, search_keywords k
+) h
+WHERE len(found) > 0
+"""
+
+WHOLE_WORD_HITS_SQL = """
+SELECT response_id, item_pos, video_id, array_to_string(found, ',') AS mentioned_foods,
+  CAST(len(found) AS INTEGER) AS n_keywords
+FROM (
+  SELECT h.*, list_filter(k.keywords, lambda kw: regexp_matches(
+           lower(coalesce(h.title, '')) || ' ' || lower(h.description),
+           '(^|[^\\p{L}\\p{Nd}])' || kw || '([^\\p{L}\\p{Nd}]|$)')) AS found
+  FROM search_hits h, search_keywords k
+) h
+WHERE len(found) > 0
+"""
+
+MATCH_KEYWORDS_SQL = """
+SELECT response_id, item_pos, video_id, mentioned_foods, n_keywords FROM tagged_hits
+"""
+
+HIGH_WATERMARK_SQL = """
+SELECT watermark, strftime(watermark, '%Y-%m-%dT%H:%M:%SZ') AS published_after
+FROM (SELECT coalesce(max(published_at), TIMESTAMP '2026-08-02 02:00:00' - INTERVAL 7 DAY) AS watermark
+      FROM raw_videos)
+"""
+
+BRONZE_CANDIDATE_SQL = """
+SELECT video_id, substr(title, 1, 500) AS title, substr(description, 1, 5000) AS description,
+  substr(channel_title, 1, 200) AS channel_title, published_at,
+  'https://youtube.com/watch?v=' || video_id AS url, mentioned_foods,
+  TRY_CAST(substr(published_text, 1, 4) AS INTEGER) AS year
+FROM tagged_hits
+WHERE published_at IS NOT NULL {since}
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY query_pos, requested_at, response_id, item_pos) = 1
+"""
+
+EXTRACT_NEW_VIDEOS_SQL = BRONZE_CANDIDATE_SQL.format(
+    since="AND published_at >= (SELECT watermark FROM high_watermark)")
+EXTRACT_ALL_VIDEOS_SQL = BRONZE_CANDIDATE_SQL.format(since="")
+
+MISSED_BY_WATERMARK_SQL = """
+SELECT video_id, arg_min(published_at, (query_pos, requested_at, response_id, item_pos)) AS published_at,
+  count(*) AS n_hits
+FROM tagged_hits
+WHERE published_at IS NOT NULL AND published_at < (SELECT watermark FROM high_watermark)
+  AND video_id NOT IN (SELECT video_id FROM raw_videos WHERE video_id IS NOT NULL)
+  AND video_id NOT IN (SELECT video_id FROM processed_videos WHERE video_id IS NOT NULL)
+GROUP BY video_id
+"""
+
+SEARCH_PHRASE_YIELD_SQL = """
+WITH p AS (
+  SELECT query_pos, min(search_phrase) AS search_phrase, count(DISTINCT response_id) AS pages
+  FROM search_responses GROUP BY query_pos),
+u AS (SELECT query_pos, count(DISTINCT response_id) AS usable_pages FROM page_reasons
+      WHERE reason IS NULL GROUP BY query_pos),
+h AS (SELECT query_pos, count(*) AS hits FROM search_hits GROUP BY query_pos),
+t AS (SELECT query_pos, count(*) AS tagged_hits, count(DISTINCT video_id) AS tagged_videos,
+        count(DISTINCT video_id) FILTER (WHERE video_id NOT IN (SELECT video_id FROM raw_videos WHERE video_id IS NOT NULL)
+                                           AND video_id NOT IN (SELECT video_id FROM processed_videos WHERE video_id IS NOT NULL))
+          AS new_videos
+      FROM tagged_hits GROUP BY query_pos)
+SELECT p.query_pos, p.search_phrase, p.pages, coalesce(u.usable_pages, 0) AS usable_pages,
+  coalesce(h.hits, 0) AS hits, coalesce(t.tagged_hits, 0) AS tagged_hits,
+  coalesce(t.tagged_videos, 0) AS tagged_videos, coalesce(t.new_videos, 0) AS new_videos
+FROM p LEFT JOIN u USING (query_pos) LEFT JOIN h USING (query_pos) LEFT JOIN t USING (query_pos)
+"""

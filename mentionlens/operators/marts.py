@@ -80,3 +80,27 @@ def top_foods(mart: DataFrame, k: int = 5) -> DataFrame:
     """The k best-ranked foods with reach, protein and calories."""
     return (mart.where(F.col("mention_rank") <= k)
             .select("mention_rank", "food_name", "video_mention_count", "usda_protein_g", "usda_calories"))
+
+
+# Reference SQL (DuckDB).  Relations: fact_mentions, dim_foods, calendar_days.
+
+FOOD_MART_SQL = """
+SELECT d.food_key, d.food_name, d.food_name_normalized, d.is_macronutrient, d.is_sports_nutrition,
+  d.is_whole_food, m.video_mention_count, m.total_mentions, m.first_mentioned, m.last_mentioned,
+  CAST(date_diff('day', m.first_mentioned, m.last_mentioned) AS INTEGER) AS days_active,
+  d.protein_g AS usda_protein_g, d.carbs_g AS usda_carbs_g, d.fat_g AS usda_fat_g, d.calories AS usda_calories,
+  CAST(row_number() OVER (ORDER BY m.video_mention_count DESC, d.food_name) AS INTEGER) AS mention_rank,
+  CAST(row_number() OVER (PARTITION BY d.is_macronutrient ORDER BY m.video_mention_count DESC, d.food_name)
+       AS INTEGER) AS rank_within_category
+FROM (
+  SELECT f.food_key, count(DISTINCT f.video_id) AS video_mention_count, count(*) AS total_mentions,
+    min(c.full_date) AS first_mentioned, max(c.full_date) AS last_mentioned
+  FROM fact_mentions f JOIN calendar_days c ON c.date_key = f.date_key
+  GROUP BY f.food_key
+) m JOIN dim_foods d ON d.food_key = m.food_key
+"""
+
+TOP_FOODS_SQL = """
+SELECT mention_rank, food_name, video_mention_count, usda_protein_g, usda_calories
+FROM food_mart WHERE mention_rank <= 5
+"""

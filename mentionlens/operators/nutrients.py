@@ -29,3 +29,18 @@ def nutrient_name_conflicts(usda_foods: DataFrame) -> DataFrame:
         F.max("calories").alias("calories_max"),
     )
     return grouped.where(F.col("n_records") >= 2)
+
+
+# Reference SQL (DuckDB) over ``usda_foods``.
+
+NUTRIENTS_BY_NAME_SQL = """
+SELECT lower(trim(food_name, ' ')) AS name_normalized, fdc_id, protein_g, carbs_g, fat_g, calories
+FROM usda_foods
+QUALIFY row_number() OVER (PARTITION BY lower(trim(food_name, ' ')) ORDER BY fdc_id) = 1
+"""
+
+NUTRIENT_NAME_CONFLICTS_SQL = """
+SELECT lower(trim(food_name, ' ')) AS name_normalized, count(*) AS n_records, min(fdc_id) AS min_fdc_id,
+  max(fdc_id) AS max_fdc_id, min(calories) AS calories_min, max(calories) AS calories_max
+FROM usda_foods GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -218,3 +218,55 @@ def check_star_integrity(fact: DataFrame, foods: DataFrame, channels: DataFrame,
         out = out.unionByName(p)
     return out.select("rule", "failures",
                       F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+
+
+# Reference SQL (DuckDB) for the focused checks.
+
+CHECK_BRONZE_NOT_NULL_SQL = """
+SELECT video_id, title, loaded_at, 'video_id' AS failed_column FROM raw_videos WHERE video_id IS NULL
+UNION ALL
+SELECT video_id, title, loaded_at, 'published_at' AS failed_column FROM raw_videos WHERE published_at IS NULL
+"""
+
+CHECK_SOURCE_UNIQUES_SQL = """
+SELECT 'raw_videos' AS table_name, 'video_id' AS column_name, video_id AS value, count(*) AS n_rows
+FROM raw_videos WHERE video_id IS NOT NULL GROUP BY video_id HAVING count(*) > 1
+UNION ALL
+SELECT 'usda_foods', 'fdc_id', CAST(fdc_id AS VARCHAR), count(*)
+FROM usda_foods WHERE fdc_id IS NOT NULL GROUP BY fdc_id HAVING count(*) > 1
+UNION ALL
+SELECT 'calendar_days', 'date_key', CAST(date_key AS VARCHAR), count(*)
+FROM calendar_days WHERE date_key IS NOT NULL GROUP BY date_key HAVING count(*) > 1
+"""
+
+CHECK_MENTION_VALUES_SQL = """
+SELECT video_id, food_name, 'year_range' AS rule, year AS value FROM food_mentions
+WHERE year IS NOT NULL AND year NOT IN (SELECT DISTINCT year(full_date) FROM calendar_days)
+UNION ALL
+SELECT video_id, food_name, 'month_range', month FROM food_mentions
+WHERE month IS NOT NULL AND month NOT BETWEEN 1 AND 12
+"""
+
+CHECK_STAR_INTEGRITY_SQL = """
+WITH r AS (
+  SELECT 'fact_date_key_exists' AS rule, count(*) AS failures FROM fact_mentions
+  WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM calendar_days WHERE date_key IS NOT NULL)
+  UNION ALL
+  SELECT 'fact_food_key_exists', count(*) FROM fact_mentions
+  WHERE food_key IS NOT NULL AND food_key NOT IN (SELECT food_key FROM dim_foods WHERE food_key IS NOT NULL)
+  UNION ALL
+  SELECT 'fact_channel_key_exists', count(*) FROM fact_mentions
+  WHERE channel_key IS NOT NULL AND channel_key NOT IN (SELECT channel_key FROM dim_channels WHERE channel_key IS NOT NULL)
+  UNION ALL
+  SELECT 'mart_mentions_order', count(*) FROM food_mart WHERE NOT (video_mention_count <= total_mentions)
+  UNION ALL
+  SELECT 'mart_dates_order', count(*) FROM food_mart WHERE NOT (first_mentioned <= last_mentioned))
+SELECT rule, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
+"""
+
+CHECK_BRONZE_FRESHNESS_SQL = """
+SELECT newest_loaded_at, age_hours, CASE WHEN age_hours <= 48 THEN 'pass' ELSE 'fail' END AS status
+FROM (SELECT max(loaded_at) AS newest_loaded_at,
+        (epoch_us(TIMESTAMP '2026-08-02 02:00:00') - epoch_us(max(loaded_at))) / 3600000000.0 AS age_hours
+      FROM raw_videos)
+"""

@@ -248,3 +248,162 @@ def load_lag_by_month(raw_videos: DataFrame) -> DataFrame:
         F.avg("lag_hours").alias("avg_lag_hours"),
         F.max("lag_hours").alias("max_lag_hours"),
         F.count_if(F.col("lag_hours") > 48).alias("late_rows"))
+
+
+# Reference SQL (DuckDB).  Relations: food_mart, fact_mentions, dim_foods, dim_channels,
+# food_mentions, stage_videos, current_videos, calendar_days, raw_videos.
+
+MACRONUTRIENT_MENTIONS_SQL = """
+SELECT food_name, video_mention_count, rank_within_category FROM food_mart WHERE is_macronutrient
+"""
+
+TOP_ACTUAL_FOODS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, food_name, video_mention_count FROM (
+  SELECT food_name, video_mention_count,
+    row_number() OVER (ORDER BY video_mention_count DESC, food_name) AS rank
+  FROM food_mart WHERE NOT is_macronutrient)
+WHERE rank <= 10
+"""
+
+OVERLOOKED_FOODS_SQL = """
+SELECT food_name, video_mention_count, 400.0 * usda_protein_g / usda_calories AS protein_pct
+FROM food_mart
+WHERE NOT is_macronutrient AND usda_calories > 0
+  AND 400.0 * usda_protein_g / usda_calories >= 20
+  AND video_mention_count <= (SELECT avg(video_mention_count) FROM food_mart)
+"""
+
+PROTEIN_VS_CARBS_SQL = """
+SELECT food_name, video_mention_count, usda_protein_g, usda_carbs_g, usda_carbs_g > usda_protein_g AS carbs_exceed_protein
+FROM food_mart WHERE usda_calories > 0
+"""
+
+FOODS_WITHOUT_NUTRIENTS_SQL = """
+SELECT f.food_name, coalesce(m.video_mention_count, 0) AS video_mention_count
+FROM dim_foods f LEFT JOIN food_mart m ON m.food_name = f.food_name
+WHERE f.usda_fdc_id IS NULL
+"""
+
+TOP_CHANNELS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, channel_title, channel_title_normalized, videos FROM (
+  SELECT c.channel_title, c.channel_title_normalized, v.videos,
+    row_number() OVER (ORDER BY v.videos DESC, c.channel_title_normalized) AS rank
+  FROM (SELECT channel_key, count(DISTINCT video_id) AS videos FROM fact_mentions GROUP BY channel_key) v
+  JOIN dim_channels c ON c.channel_key = v.channel_key
+  WHERE v.videos >= 3)
+WHERE rank <= 15
+"""
+
+YEARLY_FOOD_TREND_SQL = """
+WITH years AS (SELECT DISTINCT CAST(year(full_date) AS INTEGER) AS year FROM calendar_days),
+per AS (
+  SELECT f.food_key, CAST(year(c.full_date) AS INTEGER) AS year, count(DISTINCT f.video_id) AS videos
+  FROM fact_mentions f JOIN calendar_days c ON c.date_key = f.date_key GROUP BY 1, 2),
+grid AS (
+  SELECT m.food_key, m.food_name, y.year, coalesce(p.videos, 0) AS videos
+  FROM food_mart m CROSS JOIN years y LEFT JOIN per p ON p.food_key = m.food_key AND p.year = y.year)
+SELECT food_name, year, videos,
+  CASE WHEN lag(year) OVER w = year - 1 THEN videos - lag(videos) OVER w END AS change
+FROM grid WINDOW w AS (PARTITION BY food_key ORDER BY year)
+"""
+
+NEW_CHANNELS_BY_MONTH_SQL = """
+SELECT CAST(year(first_video_date) AS INTEGER) AS year, CAST(month(first_video_date) AS INTEGER) AS month,
+  count(*) AS new_channels
+FROM dim_channels GROUP BY 1, 2
+"""
+
+MONTHLY_FOOD_TREND_SQL = """
+SELECT food_name, year, month, count(DISTINCT video_id) AS videos FROM food_mentions GROUP BY 1, 2, 3
+"""
+
+FOODS_PER_VIDEO_HISTOGRAM_SQL = """
+SELECT n_foods, count(*) AS videos FROM (SELECT video_id, count(*) AS n_foods FROM food_mentions GROUP BY 1)
+GROUP BY 1
+"""
+
+FOOD_COOCCURRENCE_SQL = """
+WITH p AS (SELECT DISTINCT video_id, food_name FROM food_mentions WHERE food_name IS NOT NULL),
+n AS (SELECT food_name, count(*) AS videos FROM p GROUP BY 1),
+b AS (SELECT a.food_name AS food_a, c.food_name AS food_b, count(*) AS videos_both
+      FROM p a JOIN p c ON a.video_id = c.video_id AND a.food_name < c.food_name GROUP BY 1, 2)
+SELECT b.food_a, b.food_b, b.videos_both, na.videos AS videos_a, nb.videos AS videos_b,
+  b.videos_both / (na.videos + nb.videos - b.videos_both) AS jaccard
+FROM b JOIN n na ON na.food_name = b.food_a JOIN n nb ON nb.food_name = b.food_b
+"""
+
+CATEGORY_SHARE_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT year, CASE WHEN food_name IN ('carbohydrates', 'protein', 'fat') THEN 'macronutrient'
+                    WHEN food_name IN ('protein bar', 'energy gel', 'energy bar', 'sports drink') THEN 'sports_nutrition'
+                    WHEN food_name IN ('egg', 'banana', 'rice', 'oatmeal', 'pasta', 'chicken', 'yogurt', 'milk',
+                                       'coffee', 'fruit') THEN 'whole_food'
+                    ELSE 'other' END AS category
+  FROM food_mentions),
+g AS (SELECT year, category, count(*) AS mentions FROM c GROUP BY 1, 2)
+SELECT year, category, mentions, mentions / sum(mentions) OVER (PARTITION BY year) AS share FROM g
+"""
+
+FOOD_RANK_BY_YEAR_SQL = """
+WITH g AS (
+  SELECT year, food_name, count(DISTINCT video_id) AS videos FROM food_mentions WHERE year IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY videos DESC, food_name) AS INTEGER) AS rank FROM g)
+SELECT r.year, r.food_name, r.videos, r.rank, CAST(p.rank - r.rank AS INTEGER) AS rank_change
+FROM r LEFT JOIN r p ON p.year = r.year - 1 AND p.food_name = r.food_name
+"""
+
+VIDEO_CHANNELS_SQL = """
+SELECT video_id, lower(trim(channel_title_clean, ' ')) AS channel_title_normalized
+FROM current_videos WHERE channel_title_clean IS NOT NULL
+"""
+
+CHANNEL_FOOD_PROFILE_SQL = """
+WITH j AS (SELECT v.channel_title_normalized, m.food_name, m.video_id
+           FROM video_channels v JOIN food_mentions m ON m.video_id = v.video_id),
+t AS (SELECT channel_title_normalized, count(DISTINCT video_id) AS n FROM j GROUP BY 1),
+f AS (SELECT channel_title_normalized, food_name, count(DISTINCT video_id) AS videos FROM j GROUP BY 1, 2)
+SELECT f.channel_title_normalized, f.food_name, f.videos, f.videos / t.n AS share
+FROM f JOIN t USING (channel_title_normalized)
+"""
+
+TOP_FOODS_PER_CHANNEL_SQL = """
+WITH j AS (SELECT v.channel_title_normalized, m.food_name, m.video_id
+           FROM video_channels v JOIN food_mentions m ON m.video_id = v.video_id),
+t AS (SELECT channel_title_normalized FROM j GROUP BY 1 HAVING count(DISTINCT video_id) >= 10),
+f AS (SELECT channel_title_normalized, food_name, count(DISTINCT video_id) AS videos FROM j GROUP BY 1, 2),
+r AS (SELECT f.*, CAST(row_number() OVER (PARTITION BY channel_title_normalized ORDER BY videos DESC, food_name)
+                       AS INTEGER) AS rank
+      FROM f JOIN t USING (channel_title_normalized))
+SELECT channel_title_normalized, rank, food_name, videos FROM r WHERE rank <= 3
+"""
+
+CHANNEL_ACTIVITY_SQL = """
+SELECT lower(trim(channel_title_clean, ' ')) AS channel_title_normalized, count(DISTINCT video_id) AS videos,
+  min(published_at) AS first_published, max(published_at) AS last_published,
+  CAST(date_diff('day', CAST(min(published_at) AS DATE), CAST(max(published_at) AS DATE)) AS INTEGER) AS active_days
+FROM stage_videos WHERE channel_title_clean IS NOT NULL GROUP BY 1
+"""
+
+CHANNEL_SPELLING_VARIANTS_SQL = """
+SELECT lower(trim(channel_title_clean, ' ')) AS channel_title_normalized,
+  count(DISTINCT channel_title_clean) AS n_variants,
+  list_sort(list(DISTINCT channel_title_clean)) AS variants, count(DISTINCT video_id) AS n_videos
+FROM stage_videos WHERE channel_title_clean IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT channel_title_clean) >= 2
+"""
+
+PUBLISHING_BY_WEEKDAY_SQL = """
+SELECT v.day_of_week, count(DISTINCT v.video_id) AS videos,
+  count(DISTINCT v.video_id) FILTER (WHERE v.video_id IN (SELECT video_id FROM food_mentions)) AS tagged_videos
+FROM current_videos v GROUP BY 1
+"""
+
+LOAD_LAG_BY_MONTH_SQL = """
+WITH t AS (
+  SELECT CAST(year(published_at) AS INTEGER) AS year, CAST(month(published_at) AS INTEGER) AS month,
+    (epoch_us(loaded_at) - epoch_us(published_at)) / 3600000000.0 AS lag_hours
+  FROM raw_videos WHERE published_at IS NOT NULL AND loaded_at IS NOT NULL)
+SELECT year, month, count(*) AS n_rows, avg(lag_hours) AS avg_lag_hours, max(lag_hours) AS max_lag_hours,
+  count(*) FILTER (WHERE lag_hours > 48) AS late_rows
+FROM t GROUP BY 1, 2
+"""

@@ -68,3 +68,37 @@ def current_video_rows(stage: DataFrame) -> DataFrame:
     order = [F.col("loaded_at").desc_nulls_last(), F.col("published_at").desc(),
              F.col("title_clean").asc(), F.col("channel_title_clean").asc_nulls_last()]
     return first_per_key(stage, ["video_id"], order)
+
+
+# Reference SQL (DuckDB) over ``raw_videos`` and ``food_lexicon``.
+
+STAGE_VIDEOS_SQL = """
+SELECT video_id, trim(title, ' ') AS title_clean, trim(description, ' ') AS description_clean,
+  trim(channel_title, ' ') AS channel_title_clean, published_at,
+  CAST(published_at AS DATE) AS published_date,
+  CAST(year(published_at) AS INTEGER) AS year, CAST(quarter(published_at) AS INTEGER) AS quarter,
+  CAST(month(published_at) AS INTEGER) AS month, strftime(published_at, '%b') AS month_name,
+  CAST(dayofweek(published_at) AS INTEGER) AS day_of_week, url,
+  string_split(mentioned_foods, ',') AS extracted_foods, raw_videos.year AS year_int, loaded_at
+FROM raw_videos
+WHERE title IS NOT NULL AND published_at IS NOT NULL
+"""
+
+FOOD_MENTIONS_SQL = """
+SELECT video_id, food_name, title_clean, published_date, year, month
+FROM (
+  SELECT t.*, coalesce(l.canonical_name, t.term) AS food_name
+  FROM (
+    SELECT video_id, title_clean, published_date, year, month, lower(trim(e, ' ')) AS term
+    FROM (SELECT *, unnest(extracted_foods) AS e FROM stage_videos)
+    WHERE e IS NOT NULL AND trim(e, ' ') <> ''
+  ) t LEFT JOIN food_lexicon l ON l.keyword = t.term
+)
+QUALIFY row_number() OVER (PARTITION BY video_id, food_name ORDER BY published_date DESC, title_clean ASC) = 1
+"""
+
+CURRENT_VIDEOS_SQL = """
+SELECT * FROM stage_videos
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY loaded_at DESC NULLS LAST, published_at DESC,
+                           title_clean ASC, channel_title_clean ASC NULLS LAST) = 1
+"""

@@ -136,3 +136,13 @@ def daily_refresh(store: TableStore, pages: DataFrame, usda_foods: DataFrame, ca
     if failed and raise_on_failure:
         raise DataRuleViolation(summary, failed)
     return summary
+
+
+# Reference SQL (DuckDB) for the rows a load adds.  Relation ``bronze_candidates``
+# holds the extracted candidates (with or without the cursor).
+
+LOAD_BRONZE_SQL = """
+SELECT c.*, TIMESTAMP '2026-08-02 02:00:00' AS loaded_at FROM bronze_candidates c
+WHERE video_id NOT IN (SELECT video_id FROM processed_videos WHERE video_id IS NOT NULL)
+  AND video_id NOT IN (SELECT video_id FROM raw_videos WHERE video_id IS NOT NULL)
+"""

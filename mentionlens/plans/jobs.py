@@ -22,6 +22,10 @@ from mentionlens.plans.star import FACT, Star, build_star
 from mentionlens.session import RUN_TS, new_run_folder
 from mentionlens.sources import search_pages
 from mentionlens.sources.tables import TableStore
+from mentionlens.streaming import reach as stream_reach
+from mentionlens.streaming.ingest import ingest_pages_stream
+from mentionlens.streaming.sources import read_stream
+from mentionlens.streaming.star import star_refresh_stream
 
 FACT_SLICE = ("2024-01-01 00:00:00", "2024-07-01 00:00:00")
 
@@ -347,3 +351,53 @@ def check_star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_bronze_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_freshness(SourceTables(spark, tables_dir).raw_videos, "loaded_at", RUN_TS)
 
+
+
+# -- streaming ----------------------------------------------------------------------------------
+
+def _source_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed pages into a copy of bronze and the ledger; returns the bronze rows added."""
+    t = SourceTables(spark, tables_dir)
+    store = _seeded_store(spark, t, "stream-ingest")
+    pages = read_stream(spark, _source_path(tables_dir, "search_responses"), t.search_responses.schema,
+                        store=store)
+    ingest_pages_stream(pages, store, t.vocabulary, f"{store.root}/_checkpoints/ingest").awaitTermination()
+    return store.read(bronze.RAW).join(t.raw_videos.select("video_id"), "video_id", "left_anti")
+
+
+def _counts_table(store: TableStore, name: str, schema: str) -> DataFrame:
+    if store.exists(name):
+        return store.read(name)
+    return store.spark.createDataFrame([], schema)
+
+
+def stream_food_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bronze rows and keep distinct videos per food; returns the final counts."""
+    t = SourceTables(spark, tables_dir)
+    store = _store(spark, "stream-reach")
+    raw = read_stream(spark, _source_path(tables_dir, "raw_videos"), t.raw_videos.schema, store=store)
+    stream_reach.food_reach_stream(raw, store, t.vocabulary, f"{store.root}/_checkpoints/reach").awaitTermination()
+    return _counts_table(store, stream_reach.REACH, "food_name string, videos long")
+
+
+def stream_daily_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bronze rows and keep distinct videos per publish day and food; returns the final counts."""
+    t = SourceTables(spark, tables_dir)
+    store = _store(spark, "stream-daily")
+    raw = read_stream(spark, _source_path(tables_dir, "raw_videos"), t.raw_videos.schema, store=store)
+    stream_reach.daily_mentions_stream(raw, store, t.vocabulary, f"{store.root}/_checkpoints/daily").awaitTermination()
+    return _counts_table(store, stream_reach.DAILY, "published_date date, food_name string, videos long")
+
+
+def stream_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bronze rows through the incremental star loads; returns the final mart."""
+    t = SourceTables(spark, tables_dir)
+    store = _store(spark, "stream-star")
+    raw = read_stream(spark, _source_path(tables_dir, "raw_videos"), t.raw_videos.schema, store=store)
+    star_refresh_stream(raw, store, t.usda_foods, t.calendar_days, t.vocabulary, RUN_TS,
+                        f"{store.root}/_checkpoints/star").awaitTermination()
+    return store.read("food_mart")

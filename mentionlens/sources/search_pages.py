@@ -115,3 +115,44 @@ def parse_search_results(pages: DataFrame) -> DataFrame:
     Key: (response_id, item_pos).  Text is kept exactly as landed.
     """
     return page_hits(pages).dropDuplicates(["response_id", "item_pos"])
+
+
+# Reference SQL (DuckDB) for the page steps, over a ``search_responses`` relation.
+
+LANDED_PAGES_SQL = """
+SELECT DISTINCT ON (response_id) * FROM search_responses
+"""
+
+PAGE_REASONS_SQL = """
+SELECT response_id, query_pos, requested_at, http_status,
+  CASE WHEN http_status IS DISTINCT FROM 200 THEN 'bad_status'
+       WHEN body IS NULL THEN 'null_body'
+       WHEN NOT json_valid(body) THEN 'unparseable'
+       WHEN json_type(body) <> 'OBJECT' THEN 'unparseable'
+       WHEN coalesce(json_type(body, '$.items'), '') <> 'ARRAY' THEN 'no_items'
+  END AS reason,
+  body
+FROM landed_pages
+"""
+
+QUARANTINE_BAD_RESPONSES_SQL = """
+SELECT response_id, query_pos, requested_at, http_status, reason FROM page_reasons WHERE reason IS NOT NULL
+"""
+
+SEARCH_HITS_SQL = """
+SELECT response_id, query_pos, requested_at, CAST(item_pos AS INTEGER) AS item_pos,
+  item ->> '$.id.videoId' AS video_id,
+  item ->> '$.snippet.title' AS title,
+  coalesce(item ->> '$.snippet.description', '') AS description,
+  item ->> '$.snippet.channelTitle' AS channel_title,
+  item ->> '$.snippet.publishedAt' AS published_text
+FROM (
+  SELECT response_id, query_pos, requested_at,
+    unnest(json_extract(body, '$.items[*]')) AS item,
+    unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS item_pos
+  FROM page_reasons WHERE reason IS NULL
+)
+WHERE json_type(item, '$.id.videoId') = 'VARCHAR'
+"""
+
+PARSE_SEARCH_RESULTS_SQL = "SELECT * FROM search_hits"

@@ -101,6 +101,23 @@ class TableStore:
         """Read with Parquet schema merging, for tables that gained columns."""
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
 
+    def write_version(self, name: str, df: DataFrame, version: int) -> None:
+        """Write ``df`` as exactly version ``version`` (overwriting a partial earlier attempt).
+
+        Streaming sinks number versions by micro-batch so a replayed batch
+        rewrites its own version instead of adding another.
+        """
+        df.write.mode("overwrite").parquet(self._version_path(name, version))
+
+    def read_version_before(self, name: str, version: int) -> DataFrame | None:
+        """The newest complete version below ``version``, or None."""
+        older = [v for v in self._versions(name) if v < version]
+        return self.spark.read.parquet(self._version_path(name, older[-1])) if older else None
+
+    def is_directory(self, path: str) -> bool:
+        p = self._Path(path)
+        return self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory()
+
     def seed(self, name: str, df: DataFrame) -> None:
         """Create ``name`` from ``df`` unless it already exists."""
         if not self.exists(name):
