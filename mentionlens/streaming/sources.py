@@ -13,14 +13,17 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_tr
     """A streaming Parquet source over a landing folder (or a single landed file).
 
     Files are taken in modification-time order, each exactly once; the query
-    checkpoint records which files are done.  A single file is addressed by a
-    one-file glob because the file source needs a folder as its base.
+    checkpoint records which files are done.  A landing folder is searched
+    recursively (daily subfolders are common).  A single file is addressed by
+    a one-file glob because the file source needs a folder as its base.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     probe = store or TableStore(spark, path.rsplit("/", 1)[0])
-    if not probe.is_directory(path):
+    if probe.is_directory(path):
+        reader = reader.option("recursiveFileLookup", "true")
+    else:
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
