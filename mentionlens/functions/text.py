@@ -4,14 +4,16 @@ Matching is substring-based by default: no word boundaries, overlapping
 keywords all count ("bagel" finds gel and bagel).  ``whole_word=True`` only
 counts occurrences not touching a letter or digit.  Each keyword becomes one
 ``contains``/``rlike`` test combined with ``array_compact`` so the whole tag
-list is one code-generated expression; the text is lower-cased once.
+list is one code-generated expression.  ``with_keyword_hits`` projects the
+searched text into its own column first: inside the per-keyword conditions
+Spark would otherwise re-evaluate the lower-casing once per keyword.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,3 +55,10 @@ def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False
         found = text.rlike(whole_word_pattern(kw)) if whole_word else text.contains(F.lit(kw))
         tests.append(F.when(found, F.lit(kw)))
     return F.array_compact(F.array(*tests))
+
+
+def with_keyword_hits(df: DataFrame, text: Column, out: str, keywords: Sequence[str],
+                      whole_word: bool = False) -> DataFrame:
+    """Add ``out`` = keyword_hits(text), computing ``text`` once per row."""
+    staged = df.withColumn("_search_text", text)
+    return staged.withColumn(out, keyword_hits(F.col("_search_text"), keywords, whole_word)).drop("_search_text")

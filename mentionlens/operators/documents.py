@@ -10,21 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.functions.text import keyword_hits
+from mentionlens.functions.text import with_keyword_hits
 from mentionlens.vocabulary import Vocabulary
 
 
 def document_term_mentions(documents: DataFrame, vocab: Vocabulary, id_col: str = "doc_id",
                            text_col: str = "text", whole_word: bool = False) -> DataFrame:
     """One row per (document, canonical food) found, with the number of distinct keywords."""
-    hits = keyword_hits(F.lower(F.col(text_col)), vocab.keywords, whole_word)
-    foods = F.transform(hits, lambda k: vocab.canonical(k))
+    tagged = with_keyword_hits(documents.where(F.col(text_col).isNotNull()), F.lower(F.col(text_col)),
+                               "_hits", vocab.keywords, whole_word)
+    foods = F.transform(F.col("_hits"), lambda k: vocab.canonical(k))
     per_food = F.transform(
         F.array_distinct(foods),
         lambda food: F.struct(food.alias("food_name"),
                               F.size(F.filter(foods, lambda f: f == food)).alias("n_keywords")))
-    found = documents.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.explode(per_food).alias("m"))
+    found = tagged.select(F.col(id_col).alias("doc_id"), F.explode(per_food).alias("m"))
     return found.select("doc_id", "m.food_name", F.col("m.n_keywords").cast("int").alias("n_keywords"))
 
 

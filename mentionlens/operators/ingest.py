@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mentionlens.functions.dates import iso_utc_text, parse_published_text
 from mentionlens.functions.keys import first_per_key
-from mentionlens.functions.text import keyword_hits, search_text
+from mentionlens.functions.text import search_text, with_keyword_hits
 from mentionlens.sources.search_pages import page_hits, parse_search_results
 from mentionlens.vocabulary import Vocabulary
 
@@ -29,7 +29,7 @@ HIT_ORDER = ("query_pos", "requested_at", "response_id", "item_pos")
 def tag_hits(hits: DataFrame, vocab: Vocabulary, whole_word: bool = False) -> DataFrame:
     """Keep hits whose title or description contains a keyword; add ``keywords`` (array, match order)."""
     text = search_text(F.col("title"), F.col("description"))
-    tagged = hits.withColumn("keywords", keyword_hits(text, vocab.keywords, whole_word))
+    tagged = with_keyword_hits(hits, text, "keywords", vocab.keywords, whole_word)
     return tagged.where(F.size("keywords") > 0)
 
 
@@ -127,8 +127,8 @@ def search_phrase_yield(pages: DataFrame, raw_videos: DataFrame, ledger: DataFra
     known = (raw_videos.select("video_id").unionByName(ledger.select("video_id"))
              .where(F.col("video_id").isNotNull()).distinct().withColumn("_known", F.lit(True)))
     text = search_text(F.col("title"), F.col("description"))
-    hits = (parse_search_results(pages)
-            .withColumn("_tagged", F.size(keyword_hits(text, vocab.keywords)) > 0)
+    hits = (with_keyword_hits(parse_search_results(pages), text, "_keywords", vocab.keywords)
+            .withColumn("_tagged", F.size("_keywords") > 0)
             .join(known, "video_id", "left"))
     tagged_video = F.when(F.col("_tagged"), F.col("video_id"))
     hit_stats = hits.groupBy("query_pos").agg(
