@@ -96,6 +96,28 @@ def new_channels_by_month(channels: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_channels")))
 
 
+def fastest_growing_foods(trend: DataFrame, k: int = 10) -> DataFrame:
+    """Foods ranked by the least-squares slope of their yearly video reach.
+
+    Input is ``yearly_food_trend`` (every calendar year, missing years as 0).
+    The slope needs only per-food sums (n, sum x, sum y, sum xy, sum x^2),
+    so it is one partial aggregation.  The sums are exact integers and are
+    divided once, so equal slopes compare equal and ties break by food name.
+    """
+    x, y = F.col("year").cast("long"), F.col("videos").cast("long")
+    sums = trend.groupBy("food_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.min_by("videos", "year").alias("first_year_videos"),
+        F.max_by("videos", "year").alias("last_year_videos"))
+    slope = F.try_divide((F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double"),
+                         (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double"))
+    ranked = sums.withColumn("slope", slope).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("slope").desc_nulls_last(), F.col("food_name"))))
+    return ranked.where(F.col("rank") <= k).select(
+        "rank", "food_name", "first_year_videos", "last_year_videos", "slope")
+
+
 # -- reports on the mentions -------------------------------------------------------
 
 def monthly_food_trend(mentions: DataFrame) -> DataFrame:
@@ -407,3 +429,17 @@ SELECT year, month, count(*) AS n_rows, avg(lag_hours) AS avg_lag_hours, max(lag
   count(*) FILTER (WHERE lag_hours > 48) AS late_rows
 FROM t GROUP BY 1, 2
 """
+
+FASTEST_GROWING_FOODS_SQL = """
+WITH s AS (
+  SELECT food_name, count(*) AS n, sum(year) AS sx, sum(videos) AS sy, sum(year * videos) AS sxy,
+    sum(year * year) AS sxx, arg_min(videos, year) AS first_year_videos, arg_max(videos, year) AS last_year_videos
+  FROM yearly_food_trend GROUP BY food_name),
+t AS (
+  SELECT food_name, first_year_videos, last_year_videos,
+    CAST(n * sxy - sx * sy AS DOUBLE) / nullif(CAST(n * sxx - sx * sx AS DOUBLE), 0) AS slope
+  FROM s)
+SELECT CAST(rank AS INTEGER) AS rank, food_name, first_year_videos, last_year_videos, slope FROM (
+  SELECT *, row_number() OVER (ORDER BY slope DESC NULLS LAST, food_name) AS rank FROM t)
+WHERE rank <= 10
+"""

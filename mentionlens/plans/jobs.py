@@ -245,6 +245,13 @@ def yearly_food_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.yearly_food_trend(star.fact, star.mart, t.calendar_days)
 
 
+def fastest_growing_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten foods whose yearly video reach grows fastest (least-squares slope over calendar years)."""
+    t = SourceTables(spark, tables_dir)
+    star = _star(t)
+    return reports.fastest_growing_foods(reports.yearly_food_trend(star.fact, star.mart, t.calendar_days))
+
+
 def new_channels_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
     return reports.new_channels_by_month(_dim_channels(t.stage, RUN_TS))

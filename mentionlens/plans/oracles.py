@@ -78,6 +78,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_channels": with_views(reports.TOP_CHANNELS_SQL),
     "yearly_food_trend": with_views(reports.YEARLY_FOOD_TREND_SQL),
     "new_channels_by_month": with_views(reports.NEW_CHANNELS_BY_MONTH_SQL),
+    "fastest_growing_foods": with_views(reports.FASTEST_GROWING_FOODS_SQL,
+                                        (("yearly_food_trend", reports.YEARLY_FOOD_TREND_SQL),)),
     "monthly_food_trend": with_views(reports.MONTHLY_FOOD_TREND_SQL),
     "foods_per_video_histogram": with_views(reports.FOODS_PER_VIDEO_HISTOGRAM_SQL),
     "food_cooccurrence": with_views(reports.FOOD_COOCCURRENCE_SQL),
