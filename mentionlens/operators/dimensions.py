@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mentionlens.functions.keys import assign_surrogate_keys, max_key
 from mentionlens.functions.text import normalize_name
 from mentionlens.operators.nutrients import NUTRIENT_COLUMNS, nutrients_by_name
+from mentionlens.sources.tables import insert_if_absent, upsert_by_key
 from mentionlens.vocabulary import Vocabulary
 
 FOOD_COLUMNS = ("food_key", "food_name", "food_name_normalized", "is_macronutrient",
@@ -50,9 +51,7 @@ def new_food_names(mentions: DataFrame, existing: DataFrame | None) -> DataFrame
     names = mentions.select("food_name").where(F.col("food_name").isNotNull()).distinct()
     if existing is None:
         return names
-    stored = (existing.select(F.col("food_name_normalized").alias("food_name"))
-              .where(F.col("food_name").isNotNull()))
-    return names.join(stored, "food_name", "left_anti")
+    return insert_if_absent(existing.select(F.col("food_name_normalized").alias("food_name")), names, "food_name")
 
 
 def build_dim_foods(mentions: DataFrame, usda_foods: DataFrame, vocab: Vocabulary,
@@ -86,8 +85,7 @@ def build_dim_channels(stage: DataFrame, run_ts: str | datetime,
     stats = channel_stats(stage)
     start = 0
     if existing is not None:
-        stored = existing.select("channel_title_normalized").where(F.col("channel_title_normalized").isNotNull())
-        stats = stats.join(stored, "channel_title_normalized", "left_anti")
+        stats = insert_if_absent(existing, stats, "channel_title_normalized")
         start = max_key(existing, "channel_key")
     keyed = assign_surrogate_keys(stats, "channel_key", ["channel_title_normalized"], start_after=start)
     ts = F.lit(run_ts).cast("timestamp_ntz")
@@ -109,10 +107,9 @@ def upsert_dim_channels(stored: DataFrame, stage: DataFrame, run_ts: str | datet
     updated = fresh.join(stored_keys, "channel_title_normalized", "inner").select(
         "channel_key", "channel_title", "channel_title_normalized", "first_video_date",
         "total_videos", "created_at", ts.alias("updated_at"))
-    untouched = stored.join(fresh.select("channel_title_normalized"), "channel_title_normalized",
-                            "left_anti").select(*CHANNEL_COLUMNS)
     added = build_dim_channels(stage, run_ts, existing=stored)
-    return updated.unionByName(untouched).unionByName(added)
+    merged = upsert_by_key(stored.select(*CHANNEL_COLUMNS), updated, "channel_title_normalized")
+    return merged.unionByName(added)
 
 
 # Reference SQL (DuckDB).  Relations: food_mentions, stage_videos, nutrients_by_name.

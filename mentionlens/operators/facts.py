@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mentionlens.functions.keys import broadcast_if_small
 from mentionlens.functions.text import normalize_name
 from mentionlens.operators.staging import current_video_rows
+from mentionlens.sources.tables import insert_if_absent
 
 BROADCAST_DIMENSION_ROWS = 2_000_000
 """Largest dimension (rows) joined by broadcast; about 100-200 MB of keys and names."""
@@ -31,8 +32,7 @@ def new_video_mentions(mentions: DataFrame, existing_fact: DataFrame | None) ->
     """Mentions of videos with no fact row yet (by video, not by mention)."""
     if existing_fact is None:
         return mentions
-    stored = existing_fact.select("video_id").where(F.col("video_id").isNotNull())
-    return mentions.join(stored, "video_id", "left_anti")
+    return insert_if_absent(existing_fact, mentions, "video_id")
 
 
 def build_fact_mentions(mentions: DataFrame, stage: DataFrame, foods: DataFrame, channels: DataFrame,

@@ -17,6 +17,7 @@ from mentionlens.functions.dates import iso_utc_text, parse_published_text
 from mentionlens.functions.keys import first_per_key
 from mentionlens.functions.text import search_text, with_keyword_hits
 from mentionlens.sources.search_pages import page_hits, parse_search_results
+from mentionlens.sources.tables import insert_if_absent
 from mentionlens.vocabulary import Vocabulary
 
 BRONZE_COLUMNS = ("video_id", "title", "description", "channel_title", "published_at", "url",
@@ -94,7 +95,7 @@ def watermark_value(raw_videos: DataFrame, run_ts: str | datetime) -> Column:
 def skip_known(batch: DataFrame, *known: DataFrame, key: str = "video_id") -> DataFrame:
     """Drop rows whose key occurs in any of ``known`` (exact comparison, NULL keys never match)."""
     for table in known:
-        batch = batch.join(table.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+        batch = insert_if_absent(table, batch, key)
     return batch
 
 

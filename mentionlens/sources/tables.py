@@ -30,6 +30,20 @@ def read_source(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def insert_if_absent(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``target`` (what an insert-only merge adds).
+
+    NULL keys in ``target`` never block an insert.
+    """
+    stored = target.select(key).where(F.col(key).isNotNull())
+    return batch.join(stored, key, "left_anti")
+
+
+def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``target`` with rows of ``batch`` replacing those with the same key and the rest added."""
+    return target.join(batch.select(key), key, "left_anti").unionByName(batch, allowMissingColumns=True)
+
+
 class TableStore:
     """A folder of versioned Parquet tables."""
 
