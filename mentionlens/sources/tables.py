@@ -40,8 +40,12 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str) -> DataFrame
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``target`` with rows of ``batch`` replacing those with the same key and the rest added."""
-    return target.join(batch.select(key), key, "left_anti").unionByName(batch, allowMissingColumns=True)
+    """``target`` with rows of ``batch`` replacing those with the same key and the rest added.
+
+    Keeps the target's column order.
+    """
+    kept = target.join(batch.select(key), key, "left_anti").select(*target.columns)
+    return kept.unionByName(batch, allowMissingColumns=True)
 
 
 class TableStore:
