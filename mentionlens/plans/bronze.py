@@ -146,3 +146,14 @@ SELECT c.*, TIMESTAMP '2026-08-02 02:00:00' AS loaded_at FROM bronze_candidates
 WHERE video_id NOT IN (SELECT video_id FROM processed_videos WHERE video_id IS NOT NULL)
   AND video_id NOT IN (SELECT video_id FROM raw_videos WHERE video_id IS NOT NULL)
 """
+
+# The run summary over the star rebuilt from updated bronze.  Relations:
+# bronze_candidates, loaded (rows the load adds), raw_updated, fact_updated, mart_updated.
+DAILY_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM bronze_candidates) AS videos_extracted,
+  (SELECT count(*) FROM loaded) AS videos_loaded,
+  (SELECT count(*) FROM raw_updated) AS total_videos,
+  (SELECT count(*) FROM fact_updated) AS total_mentions,
+  coalesce((SELECT string_agg(food_name, ', ' ORDER BY mention_rank) FROM mart_updated WHERE mention_rank <= 5), '')
+    AS top_foods
+"""

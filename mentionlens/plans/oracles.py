@@ -9,6 +9,8 @@ use any of them.  ``ORACLE_SQL`` maps job names to complete queries.
 
 from __future__ import annotations
 
+import re
+
 from mentionlens.operators import audits, dimensions, documents, facts, ingest, marts, nutrients, quality
 from mentionlens.operators import reports, staging
 from mentionlens.plans import bronze
@@ -45,6 +47,28 @@ def _load(candidates_sql: str) -> str:
     return with_views(bronze.LOAD_BRONZE_SQL, (("bronze_candidates", candidates_sql),))
 
 
+STAR_CHAIN = ("stage_videos", "food_mentions", "current_videos", "dim_foods", "channel_stats", "dim_channels",
+              "fact_mentions", "food_mart")
+
+
+def _over_updated_bronze(sql: str) -> str:
+    """Step SQL re-pointed at bronze after a load: star views get an ``_updated`` suffix."""
+    sql = re.sub(r"\braw_videos\b", "raw_updated", sql)
+    for name in STAR_CHAIN:
+        sql = re.sub(rf"\b{name}\b", f"{name}_updated", sql)
+    return sql
+
+
+def _daily_refresh() -> str:
+    steps = dict(STEP_VIEWS)
+    updated = tuple((f"{name}_updated", _over_updated_bronze(steps[name])) for name in STAR_CHAIN)
+    extra = (("bronze_candidates", ingest.EXTRACT_NEW_VIDEOS_SQL), ("loaded", bronze.LOAD_BRONZE_SQL),
+             ("raw_updated", "SELECT * FROM raw_videos UNION ALL SELECT * FROM loaded"),
+             ("fact_updated", "SELECT * FROM fact_mentions_updated"),
+             ("mart_updated", "SELECT * FROM food_mart_updated"))
+    return with_views(bronze.DAILY_SUMMARY_SQL, extra[:3] + updated + extra[3:])
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_search_results": with_views(search_pages.PARSE_SEARCH_RESULTS_SQL),
     "quarantine_bad_responses": with_views(search_pages.QUARANTINE_BAD_RESPONSES_SQL),
@@ -96,6 +120,7 @@ ORACLE_SQL: dict[str, str] = {
     "check_mention_values": with_views(quality.CHECK_MENTION_VALUES_SQL),
     "check_star_integrity": with_views(quality.CHECK_STAR_INTEGRITY_SQL),
     "check_bronze_freshness": with_views(quality.CHECK_BRONZE_FRESHNESS_SQL),
+    "daily_refresh": _daily_refresh(),
     "stream_food_reach": with_views(reach.FOOD_REACH_SQL),
     "stream_daily_mentions": with_views(reach.DAILY_MENTIONS_SQL),
 }
