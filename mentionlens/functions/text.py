@@ -4,9 +4,14 @@ Matching is substring-based by default: no word boundaries, overlapping
 keywords all count ("bagel" finds gel and bagel).  ``whole_word=True`` only
 counts occurrences not touching a letter or digit.  Each keyword becomes one
 ``contains``/``rlike`` test combined with ``array_compact`` so the whole tag
-list is one code-generated expression.  ``with_keyword_hits`` projects the
-searched text into its own column first: inside the per-keyword conditions
-Spark would otherwise re-evaluate the lower-casing once per keyword.
+list is one code-generated expression.
+
+``with_keyword_hits`` evaluates the searched text and the tags exactly once
+per row.  The text is projected into its own column (inside the per-keyword
+conditions Spark would re-evaluate the lower-casing once per keyword), and
+the tags come out of a one-row outer generator: a later filter on them (say,
+"at least one keyword") then stays above the generator instead of being
+pushed below it with the whole tag expression inlined a second time.
 """
 
 from __future__ import annotations
@@ -59,6 +64,7 @@ def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False
 
 def with_keyword_hits(df: DataFrame, text: Column, out: str, keywords: Sequence[str],
                       whole_word: bool = False) -> DataFrame:
-    """Add ``out`` = keyword_hits(text), computing ``text`` once per row."""
+    """Add ``out`` = keyword_hits(text), computing ``text`` and the tags once per row."""
     staged = df.withColumn("_search_text", text)
-    return staged.withColumn(out, keyword_hits(F.col("_search_text"), keywords, whole_word)).drop("_search_text")
+    tags = keyword_hits(F.col("_search_text"), keywords, whole_word).alias(out)
+    return staged.select(*df.columns, F.inline_outer(F.array(F.struct(tags))))

@@ -5,6 +5,12 @@ response.  The body is parsed once with a narrow schema (only the fields the
 loads use, so the JSON reader skips the rest).  Bodies that narrow parse marks
 as corrupt are re-read as VARIANT to tell a broken document from a valid object
 whose items do not fit the schema; that slower path only runs for those rows.
+
+No filter is placed directly over the parsed columns: the optimizer would push
+it below the projection and inline the parse into the condition, parsing each
+body several times.  Unusable pages carry NULL items, so exploding them yields
+nothing (an outer explode, so Spark infers no non-empty filter ahead of it),
+and the quarantine list filters after the per-page de-duplication.
 """
 
 from __future__ import annotations
@@ -82,10 +88,10 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
 def quarantine_bad_responses(pages: DataFrame) -> DataFrame:
     """One row per distinct unusable page: response_id, query_pos, requested_at, http_status, reason."""
-    bad = classify_pages(pages.select("response_id", "query_pos", "requested_at", "http_status", "body"))
-    return (bad.where(F.col("reason").isNotNull())
-            .select("response_id", "query_pos", "requested_at", "http_status", "reason")
-            .dropDuplicates(["response_id"]))
+    classified = classify_pages(pages.select("response_id", "query_pos", "requested_at", "http_status", "body"))
+    per_page = (classified.select("response_id", "query_pos", "requested_at", "http_status", "reason")
+                .dropDuplicates(["response_id"]))
+    return per_page.where(F.col("reason").isNotNull())
 
 
 def page_hits(pages: DataFrame) -> DataFrame:
@@ -95,10 +101,9 @@ def page_hits(pages: DataFrame) -> DataFrame:
     description ('' when absent), channel_title, published_text.  Use this when a
     later step is insensitive to repeated pages (first-hit selection, distinct counts).
     """
-    usable = classify_pages(pages.select("response_id", "query_pos", "requested_at", "http_status", "body"))
-    exploded = (usable.where(F.col("reason").isNull())
-                .select("response_id", "query_pos", "requested_at",
-                        F.posexplode("items").alias("item_pos", "item")))
+    classified = classify_pages(pages.select("response_id", "query_pos", "requested_at", "http_status", "body"))
+    exploded = classified.select("response_id", "query_pos", "requested_at",
+                                 F.posexplode_outer("items").alias("item_pos", "item"))
     return (exploded.where(F.col("item.video_id").isNotNull())
             .select("response_id", "query_pos", "requested_at",
                     F.col("item_pos").cast("int").alias("item_pos"),
