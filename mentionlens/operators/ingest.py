@@ -23,6 +23,7 @@ from mentionlens.vocabulary import Vocabulary
 BRONZE_COLUMNS = ("video_id", "title", "description", "channel_title", "published_at", "url",
                   "mentioned_foods", "year")
 TITLE_LIMIT, DESCRIPTION_LIMIT, CHANNEL_LIMIT = 500, 5000, 200
+# Prefix of the watch link stored in every bronze row.
 WATCH_URL_PREFIX = "https://youtube.com/watch?v="
 HIT_ORDER = ("query_pos", "requested_at", "response_id", "item_pos")
 
