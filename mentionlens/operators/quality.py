@@ -41,6 +41,17 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
+def count_orphans(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row, ``failures``: child rows whose non-NULL key has no parent row.
+
+    Child keys are counted first (map-side partial aggregation), so the anti
+    join sees one row per distinct key even when one key holds most rows.
+    """
+    per_key = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = check_relationship(per_key, col, parent, field)
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failures"))
+
+
 def check_expression(df: DataFrame, expr: Column) -> DataFrame:
     """Rows where ``expr`` is false; NULL passes."""
     return df.where(~expr)
@@ -155,8 +166,7 @@ def quality_report(tables: dict[str, DataFrame], rules: tuple[Rule, ...] = STAR_
                 failing = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
             elif r.kind == "relationship":
                 parent_table, parent_col = r.parent
-                failing = check_relationship(df.select(r.column), r.column, tables[parent_table],
-                                             parent_col).agg(F.count(F.lit(1)).alias("failures"))
+                failing = count_orphans(df, r.column, tables[parent_table], parent_col)
             else:
                 continue
             parts.append(failing.select(F.lit(table).alias("table_name"), F.lit(r.column).alias("column_name"),
@@ -205,11 +215,13 @@ def check_star_integrity(fact: DataFrame, foods: DataFrame, channels: DataFrame,
     def counted(name: str, bad: DataFrame) -> DataFrame:
         return bad.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("rule"), "failures")
 
+    def orphans(name: str, col: str, parent: DataFrame) -> DataFrame:
+        return count_orphans(fact, col, parent, col).select(F.lit(name).alias("rule"), "failures")
+
     parts = [
-        counted("fact_date_key_exists", check_relationship(fact.select("date_key"), "date_key", calendar, "date_key")),
-        counted("fact_food_key_exists", check_relationship(fact.select("food_key"), "food_key", foods, "food_key")),
-        counted("fact_channel_key_exists",
-                check_relationship(fact.select("channel_key"), "channel_key", channels, "channel_key")),
+        orphans("fact_date_key_exists", "date_key", calendar),
+        orphans("fact_food_key_exists", "food_key", foods),
+        orphans("fact_channel_key_exists", "channel_key", channels),
         counted("mart_mentions_order", check_expression(mart, F.col("video_mention_count") <= F.col("total_mentions"))),
         counted("mart_dates_order", check_expression(mart, F.col("first_mentioned") <= F.col("last_mentioned"))),
     ]

@@ -157,3 +157,11 @@ def test_document_tags_count_keywords_per_food(spark):
                   {"doc_id": 3, "text": "nothing here"}])
     got = {(r.doc_id, r.food_name, r.n_keywords) for r in document_term_mentions(docs, VOCAB).collect()}
     assert got == {(1, "carbohydrates", 2), (1, "protein", 1), (1, "protein bar", 2)}
+
+
+def test_relationship_failures_count_rows_not_keys(spark):
+    from mentionlens.operators.quality import count_orphans
+    fact = frame(spark, "food_key bigint", [{"food_key": 9}, {"food_key": 9}, {"food_key": 1}, {"food_key": None}])
+    foods = frame(spark, "food_key bigint", [{"food_key": 1}])
+    assert count_orphans(fact, "food_key", foods, "food_key").collect()[0].failures == 2
+    assert count_orphans(fact.where("food_key = 1"), "food_key", foods, "food_key").collect()[0].failures == 0
