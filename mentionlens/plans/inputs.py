@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionlens.operators.staging import food_mentions, stage_videos
+from mentionlens.schemas import SOURCE_SCHEMAS
 from mentionlens.sources.tables import read_source
 from mentionlens.vocabulary import Vocabulary
 
@@ -19,7 +20,7 @@ class SourceTables:
         self.tables_dir = tables_dir.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.tables_dir, name)
+        return read_source(self.spark, self.tables_dir, name, SOURCE_SCHEMAS.get(name))
 
     @cached_property
     def search_responses(self) -> DataFrame:
