@@ -64,6 +64,17 @@ def build_dim_foods(mentions: DataFrame, usda_foods: DataFrame, vocab: Vocabular
     return keyed.select(*FOOD_COLUMNS)
 
 
+def upsert_dim_foods(stored: DataFrame, mentions: DataFrame, usda_foods: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Type 1 merge of the food dimension: stored foods keep their key and take the
+    current flags and nutrients; new foods get keys after the largest stored key."""
+    names = mentions.select("food_name").where(F.col("food_name").isNotNull()).distinct()
+    fresh = enrich_nutrients(classify_foods(names, vocab), usda_foods)
+    keys = stored.select("food_name_normalized", "food_key")
+    updated = fresh.join(keys, "food_name_normalized").select(*FOOD_COLUMNS)
+    added = build_dim_foods(mentions, usda_foods, vocab, existing=stored)
+    return upsert_by_key(stored.select(*FOOD_COLUMNS), updated, "food_name_normalized").unionByName(added)
+
+
 def channel_stats(stage: DataFrame) -> DataFrame:
     """Per case-insensitive channel: smallest display title, first date, distinct videos."""
     named = (stage.where(F.col("channel_title_clean").isNotNull())

@@ -14,7 +14,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from mentionlens.operators.dimensions import build_dim_channels, build_dim_foods
+from mentionlens.operators.dimensions import (build_dim_channels, build_dim_foods, upsert_dim_channels,
+                                              upsert_dim_foods)
 from mentionlens.operators.facts import build_fact_mentions
 from mentionlens.operators.marts import build_food_mart
 from mentionlens.operators.staging import food_mentions, stage_videos
@@ -67,20 +68,27 @@ class Increment:
 
 
 def load_star_increment(raw_videos: DataFrame, usda_foods: DataFrame, calendar: DataFrame,
-                        vocab: Vocabulary, run_ts: str | datetime, store: TableStore) -> Increment:
+                        vocab: Vocabulary, run_ts: str | datetime, store: TableStore,
+                        refresh_existing: bool = False) -> Increment:
     """Append new foods, channels and video mentions to a stored star, then rebuild the mart.
 
-    Stored rows never change: known foods and channels keep their keys and
-    frozen values, and a video with any fact row is not revisited.  Each batch
-    of added rows is checkpointed before it is appended to the table it was
+    By default stored rows never change: known foods and channels keep their
+    keys and frozen values, and a video with any fact row is not revisited.
+    ``refresh_existing=True`` instead replaces both dimensions with a Type 1
+    merge (stored keys and created_at kept, values recomputed).  Each batch of
+    added rows is checkpointed before it is appended to the table it was
     computed against.
     """
     stage = stage_videos(raw_videos)
     mentions = food_mentions(stage, vocab)
     added_foods = build_dim_foods(mentions, usda_foods, vocab, existing=store.read(FOODS))
-    store.append(FOODS, added_foods)
     added_channels = build_dim_channels(stage, run_ts, existing=store.read(CHANNELS))
-    store.append(CHANNELS, added_channels)
+    if refresh_existing:
+        store.replace(FOODS, upsert_dim_foods(store.read(FOODS), mentions, usda_foods, vocab))
+        store.replace(CHANNELS, upsert_dim_channels(store.read(CHANNELS), stage, run_ts))
+    else:
+        store.append(FOODS, added_foods)
+        store.append(CHANNELS, added_channels)
     foods, channels = store.read(FOODS), store.read(CHANNELS)
     added_fact = build_fact_mentions(mentions, stage, foods, channels, calendar, run_ts,
                                      existing=store.read(FACT)).checkpoint(eager=True)

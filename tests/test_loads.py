@@ -158,3 +158,19 @@ def test_append_with_a_new_column_widens_the_table(spark):
     store.append("raw_videos", raw(spark, [dict(OLD, video_id="x")]).withColumn("source_phrase", F.lit("backfill")))
     rows = {r.video_id: r.source_phrase for r in store.read_merged("raw_videos").collect()}
     assert rows == {"old1": None, "x": "backfill"}
+
+
+def test_refresh_existing_updates_stored_dimensions_in_place(spark):
+    first = [_video("a", "rice", "Alpha", "2024-01-01 10:00:00", "2024-01-02 02:00:00")]
+    second = first + [_video("b", "rice,egg", "ALPHA", "2025-03-01 10:00:00", "2025-03-02 02:00:00")]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="type1-"))
+    cal = date_dimension(spark)
+    build_star(raw(spark, first), usda(spark, []), cal, VOCAB, "2025-01-01 02:00:00", store)
+    nutrients = usda(spark, [{"fdc_id": 7, "food_name": "Rice", "protein_g": 2.0, "carbs_g": 28.0, "fat_g": 0.3,
+                              "calories": 130.0}])
+    load_star_increment(raw(spark, second), nutrients, cal, VOCAB, RUN, store, refresh_existing=True)
+    foods = {r.food_name: (r.food_key, r.usda_fdc_id) for r in store.read("dim_foods").collect()}
+    assert foods == {"rice": (1, 7), "egg": (2, None)}
+    alpha = store.read("dim_channels").collect()
+    assert [(r.channel_key, r.total_videos, r.channel_title, r.created_at) for r in alpha] == \
+        [(1, 2, "ALPHA", ts("2025-01-01 02:00:00"))]
