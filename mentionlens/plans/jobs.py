@@ -10,7 +10,6 @@ with a run time use the scheduled daily run of 2026-08-02 02:00 UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mentionlens.operators import approx, audits, documents, ingest, marts, nutrients, quality, reports
 from mentionlens.operators.dimensions import build_dim_channels as _dim_channels

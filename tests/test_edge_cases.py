@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from mentionlens.operators.dimensions import build_dim_channels, build_dim_foods
 from mentionlens.operators.documents import document_term_mentions
