@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.functions.keys import assign_surrogate_keys, max_key
+from mentionlens.functions.keys import assign_surrogate_keys, broadcast_if_small, max_key
 from mentionlens.functions.text import normalize_name
 from mentionlens.operators.nutrients import NUTRIENT_COLUMNS, nutrients_by_name
 from mentionlens.sources.tables import insert_if_absent, upsert_by_key
@@ -23,6 +23,9 @@ from mentionlens.vocabulary import Vocabulary
 
 FOOD_COLUMNS = ("food_key", "food_name", "food_name_normalized", "is_macronutrient",
                 "is_sports_nutrition", "is_whole_food", "usda_fdc_id", *NUTRIENT_COLUMNS)
+BROADCAST_KEYS = 2_000_000
+"""Largest set of new keys broadcast to pick their rows out of staging."""
+
 CHANNEL_COLUMNS = ("channel_key", "channel_title", "channel_title_normalized", "first_video_date",
                    "total_videos", "created_at", "updated_at")
 
@@ -75,28 +78,44 @@ def upsert_dim_foods(stored: DataFrame, mentions: DataFrame, usda_foods: DataFra
     return upsert_by_key(stored.select(*FOOD_COLUMNS), updated, "food_name_normalized").unionByName(added)
 
 
-def channel_stats(stage: DataFrame) -> DataFrame:
-    """Per case-insensitive channel: smallest display title, first date, distinct videos."""
-    named = (stage.where(F.col("channel_title_clean").isNotNull())
-             .withColumn("channel_title_normalized", normalize_name(F.col("channel_title_clean"))))
-    return named.groupBy("channel_title_normalized").agg(
+def channel_rows(stage: DataFrame) -> DataFrame:
+    """Staged rows with a channel, keyed by the case-insensitive channel_title_normalized."""
+    return (stage.where(F.col("channel_title_clean").isNotNull())
+            .withColumn("channel_title_normalized", normalize_name(F.col("channel_title_clean"))))
+
+
+def aggregate_channels(rows: DataFrame) -> DataFrame:
+    """Per channel key: smallest display title, first date, distinct videos."""
+    return rows.groupBy("channel_title_normalized").agg(
         F.min("channel_title_clean").alias("channel_title"),
         F.min("published_date").alias("first_video_date"),
         F.count_distinct("video_id").alias("total_videos"),
     )
 
 
+def channel_stats(stage: DataFrame) -> DataFrame:
+    """Per case-insensitive channel: smallest display title, first date, distinct videos."""
+    return aggregate_channels(channel_rows(stage))
+
+
 def build_dim_channels(stage: DataFrame, run_ts: str | datetime,
                        existing: DataFrame | None = None) -> DataFrame:
     """Channels with audit columns: all of them, or only those to add to ``existing``.
 
     Stored channels are not updated even when they gain videos (see
-    ``upsert_dim_channels`` for a refresh that does update them).
+    ``upsert_dim_channels`` for a refresh that does update them).  An
+    incremental load finds the new channel keys from the key column alone and
+    aggregates only the rows of those channels.
     """
-    stats = channel_stats(stage)
     start = 0
-    if existing is not None:
-        stats = insert_if_absent(existing, stats, "channel_title_normalized")
+    if existing is None:
+        stats = channel_stats(stage)
+    else:
+        rows = channel_rows(stage)
+        new_keys = insert_if_absent(existing, rows.select("channel_title_normalized").distinct(),
+                                    "channel_title_normalized").checkpoint(eager=True)
+        new_rows = rows.join(broadcast_if_small(new_keys, BROADCAST_KEYS), "channel_title_normalized", "left_semi")
+        stats = aggregate_channels(new_rows)
         start = max_key(existing, "channel_key")
     keyed = assign_surrogate_keys(stats, "channel_key", ["channel_title_normalized"], start_after=start)
     ts = F.lit(run_ts).cast("timestamp_ntz")

@@ -13,16 +13,20 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mentionlens.operators.dimensions import (build_dim_channels, build_dim_foods, upsert_dim_channels,
                                               upsert_dim_foods)
 from mentionlens.operators.facts import build_fact_mentions
 from mentionlens.operators.marts import build_food_mart
-from mentionlens.operators.staging import food_mentions, stage_videos
-from mentionlens.sources.tables import TableStore
+from mentionlens.functions.keys import broadcast_if_small
+from mentionlens.operators.staging import explode_terms, food_mentions, stage_videos
+from mentionlens.sources.tables import TableStore, insert_if_absent
 from mentionlens.vocabulary import Vocabulary
 
 FOODS, CHANNELS, FACT, MART = "dim_foods", "dim_channels", "fact_mentions", "food_mart"
+BROADCAST_VIDEO_IDS = 5_000_000
+"""Largest set of video ids broadcast to pick their bronze rows."""
 
 
 @dataclass
@@ -67,6 +71,12 @@ class Increment:
     star: Star
 
 
+def videos_without_facts(stage: DataFrame, fact: DataFrame) -> DataFrame:
+    """Distinct staged video ids with no fact row yet: new videos and ones to retry."""
+    ids = stage.select("video_id").where(F.col("video_id").isNotNull()).distinct()
+    return insert_if_absent(fact, ids, "video_id")
+
+
 def load_star_increment(raw_videos: DataFrame, usda_foods: DataFrame, calendar: DataFrame,
                         vocab: Vocabulary, run_ts: str | datetime, store: TableStore,
                         refresh_existing: bool = False) -> Increment:
@@ -75,23 +85,32 @@ def load_star_increment(raw_videos: DataFrame, usda_foods: DataFrame, calendar:
     By default stored rows never change: known foods and channels keep their
     keys and frozen values, and a video with any fact row is not revisited.
     ``refresh_existing=True`` instead replaces both dimensions with a Type 1
-    merge (stored keys and created_at kept, values recomputed).  Each batch of
-    added rows is checkpointed before it is appended to the table it was
-    computed against.
+    merge (stored keys and created_at kept, values recomputed).
+
+    Work is proportional to what is new, not to bronze: new food names come
+    from one exploded column, new channels are aggregated over their own rows
+    only, and fact rows are built only for videos without fact rows, whose
+    bronze rows are picked by a (size-checked) broadcast semi join.  Added rows
+    are checkpointed before they are appended to the table they were computed
+    against.
     """
     stage = stage_videos(raw_videos)
     mentions = food_mentions(stage, vocab)
-    added_foods = build_dim_foods(mentions, usda_foods, vocab, existing=store.read(FOODS))
+    names = explode_terms(stage.select("video_id", "extracted_foods")).select(
+        vocab.canonical(F.col("term")).alias("food_name"))
+    added_foods = build_dim_foods(names, usda_foods, vocab, existing=store.read(FOODS))
     added_channels = build_dim_channels(stage, run_ts, existing=store.read(CHANNELS))
     if refresh_existing:
-        store.replace(FOODS, upsert_dim_foods(store.read(FOODS), mentions, usda_foods, vocab))
+        store.replace(FOODS, upsert_dim_foods(store.read(FOODS), names, usda_foods, vocab))
         store.replace(CHANNELS, upsert_dim_channels(store.read(CHANNELS), stage, run_ts))
     else:
         store.append(FOODS, added_foods)
         store.append(CHANNELS, added_channels)
     foods, channels = store.read(FOODS), store.read(CHANNELS)
-    added_fact = build_fact_mentions(mentions, stage, foods, channels, calendar, run_ts,
-                                     existing=store.read(FACT)).checkpoint(eager=True)
+    todo = videos_without_facts(stage, store.read(FACT)).checkpoint(eager=True)
+    rows = stage.join(broadcast_if_small(todo, BROADCAST_VIDEO_IDS), "video_id", "left_semi")
+    added_fact = build_fact_mentions(food_mentions(rows, vocab), rows, foods, channels, calendar,
+                                     run_ts).checkpoint(eager=True)
     store.append(FACT, added_fact)
     fact = store.read(FACT)
     store.replace(MART, build_food_mart(fact, foods, calendar))
