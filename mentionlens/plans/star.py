@@ -2,9 +2,11 @@
 
 A full build numbers keys from 1; an incremental load appends only new
 foods, channels and videos and keeps every stored key.  With a ``TableStore``
-each dimension is written and read back before the fact is built, so the
-fact joins stored keys rather than re-deriving them, and the fact is laid
-out by ``published_at`` for time-range reads.
+the mentions are written once as a silver table (the dimensions, the fact and
+the data rules all read them, and they cost an explode and a shuffle to
+derive), each dimension is written and read back before the fact is built,
+so the fact joins stored keys rather than re-deriving them, and the fact is
+laid out by ``published_at`` for time-range reads.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from mentionlens.sources.tables import TableStore, insert_if_absent
 from mentionlens.vocabulary import Vocabulary
 
 FOODS, CHANNELS, FACT, MART = "dim_foods", "dim_channels", "fact_mentions", "food_mart"
+MENTIONS = "food_mentions"
 BROADCAST_VIDEO_IDS = 5_000_000
 """Largest set of video ids broadcast to pick their bronze rows."""
 
@@ -44,6 +47,9 @@ def build_star(raw_videos: DataFrame, usda_foods: DataFrame, calendar: DataFrame
     """Full build of every star table from bronze; written to ``store`` when given."""
     stage = stage_videos(raw_videos)
     mentions = food_mentions(stage, vocab)
+    if store is not None:
+        store.replace(MENTIONS, mentions)
+        mentions = store.read(MENTIONS)
     foods = build_dim_foods(mentions, usda_foods, vocab)
     channels = build_dim_channels(stage, run_ts)
     if store is not None:
