@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +48,23 @@ def whole_word_pattern(term: str) -> str:
     return rf"(?<![\p{{L}}\p{{Nd}}]){_java_regex_literal(term)}(?![\p{{L}}\p{{Nd}}])"
 
 
-def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False) -> Column:
+JVM_KEYWORD_LIMIT = 500
+"""Up to this many keywords each is one JVM-side test; larger vocabularies use one automaton pass."""
+
+
+def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False,
+                 method: str = "auto") -> Column:
     """Array of the keywords found in ``text``, in the given order.
 
     ``text`` must already be lower-cased if matching is meant to ignore case.
-    A NULL text finds nothing (an empty array).
+    A NULL text finds nothing (an empty array).  ``method`` is "jvm" (one
+    code-generated test per keyword), "automaton" (a vectorised Aho-Corasick
+    pass per text, for vocabularies of thousands of terms) or "auto".
     """
     if not keywords:
         return F.array().cast("array<string>")
+    if method == "automaton" or (method == "auto" and len(keywords) > JVM_KEYWORD_LIMIT):
+        return automaton_keyword_hits(text, keywords, whole_word)
     tests = []
     for kw in keywords:
         found = text.rlike(whole_word_pattern(kw)) if whole_word else text.contains(F.lit(kw))
@@ -62,9 +72,51 @@ def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False
     return F.array_compact(F.array(*tests))
 
 
+def automaton_keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False) -> Column:
+    """Keyword hits from one Aho-Corasick pass over each text (Arrow-batched Pandas UDF).
+
+    Finds every occurrence, overlapping ones included, exactly like the
+    per-keyword substring tests; with ``whole_word`` an occurrence counts only
+    when no letter or decimal digit touches it.  The automaton is built once
+    per task from the keyword list shipped with the function.
+    """
+    ordered = tuple(keywords)
+
+    # Defined here so the function and its keyword list are shipped to the Python workers by value.
+    def find_all(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for index, keyword in enumerate(ordered):
+            automaton.add_word(keyword, index)
+        automaton.make_automaton()
+
+        def is_word_char(ch: str) -> bool:
+            category = unicodedata.category(ch)
+            return category.startswith("L") or category == "Nd"
+
+        out = []
+        for value in texts:
+            found: set[int] = set()
+            if value is not None:
+                for end, index in automaton.iter(value):
+                    if whole_word:
+                        start = end - len(ordered[index]) + 1
+                        if (start > 0 and is_word_char(value[start - 1])) or \
+                                (end + 1 < len(value) and is_word_char(value[end + 1])):
+                            continue
+                    found.add(index)
+            out.append([ordered[i] for i in sorted(found)])
+        return pd.Series(out)
+
+    return F.pandas_udf(find_all, "array<string>")(text)
+
+
 def with_keyword_hits(df: DataFrame, text: Column, out: str, keywords: Sequence[str],
-                      whole_word: bool = False) -> DataFrame:
+                      whole_word: bool = False, method: str = "auto") -> DataFrame:
     """Add ``out`` = keyword_hits(text), computing ``text`` and the tags once per row."""
     staged = df.withColumn("_search_text", text)
-    tags = keyword_hits(F.col("_search_text"), keywords, whole_word).alias(out)
+    tags = keyword_hits(F.col("_search_text"), keywords, whole_word, method).alias(out)
     return staged.select(*df.columns, F.inline_outer(F.array(F.struct(tags))))

@@ -1,0 +1,46 @@
+"""The automaton matcher for large vocabularies agrees with the per-keyword JVM tests."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from mentionlens.functions.text import search_text, with_keyword_hits
+from mentionlens.plans.inputs import SourceTables
+from mentionlens.sources.search_pages import parse_search_results
+from mentionlens.vocabulary import Vocabulary
+from tests.builders import frame
+from tests.conftest import data_dir
+
+VOCAB = Vocabulary.default()
+
+
+def _both(df, text, keywords, whole_word):
+    jvm = with_keyword_hits(df, text, "jvm", keywords, whole_word, method="jvm")
+    both = with_keyword_hits(jvm, text, "auto", keywords, whole_word, method="automaton")
+    return both.select("jvm", "auto").collect()
+
+
+@pytest.mark.parametrize("whole_word", [False, True])
+def test_automaton_matches_jvm_on_built_rows(spark, whole_word):
+    rows = frame(spark, "t string", [{"t": x} for x in [
+        "bagel", "protein bar", "fatigue barefoot price", "x" * 600 + " banana", None, "",
+        "énergie gel-bar", "carbs2 carb_ 3rice", "ΚΑΦΕΣ coffee", "protein\\u00a0bar"]])
+    for jvm, auto in _both(rows, F.lower("t"), VOCAB.keywords, whole_word):
+        assert jvm == auto
+
+
+@pytest.mark.parametrize("whole_word", [False, True])
+def test_automaton_matches_jvm_on_landed_hits(spark, whole_word):
+    t = SourceTables(spark, data_dir("odd"))
+    hits = parse_search_results(t.search_responses)
+    text = search_text(F.col("title"), F.col("description"))
+    for jvm, auto in _both(hits, text, t.vocabulary.keywords, whole_word):
+        assert jvm == auto
+
+
+def test_large_vocabulary_uses_one_pass_and_still_finds_overlaps(spark):
+    keywords = [f"term{i:04d}" for i in range(2000)] + ["gel", "bagel"]
+    docs = frame(spark, "t string", [{"t": "a bagel and term0042 term1999x"}])
+    out = with_keyword_hits(docs, F.col("t"), "hits", keywords).collect()[0].hits
+    assert out == ["term0042", "term1999", "gel", "bagel"]
