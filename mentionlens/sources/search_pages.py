@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 _SNIPPET_FIELDS = ("publishedAt", "title", "description", "channelTitle")
 
 ITEM_SCHEMA = T.StructType([
-    T.StructField("id", T.StructType([T.StructField("videoId", T.StringType())])),
+    # The id is read as VARIANT so only a JSON string counts as a video id (a number would be coerced to text).
+    T.StructField("id", T.StructType([T.StructField("videoId", T.VariantType())])),
     T.StructField("snippet", T.StructType([T.StructField(n, T.StringType()) for n in _SNIPPET_FIELDS])),
 ])
 PAGE_SCHEMA = T.StructType([
@@ -34,9 +35,13 @@ HIT_COLUMNS = ("response_id", "query_pos", "requested_at", "item_pos", "video_id
                "description", "channel_title", "published_text")
 
 
+def _string_id(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def _item_from_struct(e: Column) -> Column:
     return F.struct(
-        e["id"]["videoId"].alias("video_id"),
+        _string_id(e["id"]["videoId"]).alias("video_id"),
         e["snippet"]["title"].alias("title"),
         e["snippet"]["description"].alias("description"),
         e["snippet"]["channelTitle"].alias("channel_title"),

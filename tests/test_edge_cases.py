@@ -164,3 +164,11 @@ def test_relationship_failures_count_rows_not_keys(spark):
     foods = frame(spark, "food_key bigint", [{"food_key": 1}])
     assert count_orphans(fact, "food_key", foods, "food_key").collect()[0].failures == 2
     assert count_orphans(fact.where("food_key = 1"), "food_key", foods, "food_key").collect()[0].failures == 0
+
+
+def test_only_string_video_ids_count(spark):
+    # Made-up page bodies: a numeric id, a null id, a missing id and a good one.
+    body = ('{"items":[{"id":{"videoId":123},"snippet":{"title":"rice"}},{"id":{"videoId":null}},'
+            '{"id":{}},{"id":{"videoId":"ok1"},"snippet":{"title":"rice","description":null}}]}')
+    hits = parse_search_results(pages(spark, [{"body": body}])).collect()
+    assert [(h.item_pos, h.video_id, h.description) for h in hits] == [(3, "ok1", "")]
