@@ -6,10 +6,12 @@ each micro-batch's changed totals replace those keys in a small result table.
 No event-time watermark applies: a repeat may arrive at any time, so the
 pair state is kept (RocksDB-backed when configured, see ``build_session``).
 
-Daily mentions: a video's day is the latest publish date among its rows, so
-a reload can move it to another day.  A stateful operator keyed by
-(video_id, food_name) remembers the current day and emits -1 for the old day
-and +1 for the new one; each micro-batch adds those deltas into the result.
+Daily mentions: a (video, food) pair's day is the latest publish date among
+the rows giving it, so a reload can move it to another day.  A stateful
+operator keyed by video remembers each of its foods' current day (a map
+bounded by the vocabulary) and emits -1 for a day left and +1 for a day
+entered; each micro-batch adds those deltas into the result.  Keying by
+video rather than by pair halves the Python calls.
 """
 
 from __future__ import annotations
@@ -50,26 +52,35 @@ def food_reach_stream(raw_stream: DataFrame, store: TableStore, vocab: Vocabular
 
 
 DELTA_SCHEMA = "published_date date, food_name string, videos long"
-STATE_SCHEMA = "published_date date"
+STATE_SCHEMA = "foods array<string>, days array<date>"
 
 
 def daily_mentions_stream(raw_stream: DataFrame, store: TableStore, vocab: Vocabulary, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     # Defined here so it is shipped to the Python workers by value.
-    def move_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per (video, food): keep the latest day; emit -1 for a day left and +1 for a day entered."""
-        newest = max(pdf["published_date"].max() for pdf in batches)
-        old = state.get[0] if state.exists else None
-        if old is not None and newest <= old:
-            return
-        state.update((newest,))
-        rows = [(newest, key[1], 1)]
-        if old is not None:
-            rows.append((old, key[1], -1))
-        yield pd.DataFrame(rows, columns=["published_date", "food_name", "videos"])
-
-    deltas = (_pairs(raw_stream, vocab).groupBy("video_id", "food_name")
-              .applyInPandasWithState(move_day, DELTA_SCHEMA, STATE_SCHEMA, "append",
+    def move_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per video: keep each food's latest day; emit -1 for a day left and +1 for a day entered."""
+        current = dict(zip(*state.get)) if state.exists else {}
+        newest: dict = {}
+        for pdf in batches:
+            for food, day in zip(pdf["food_name"], pdf["published_date"]):
+                if food not in newest or day > newest[food]:
+                    newest[food] = day
+        rows = []
+        for food, day in newest.items():
+            old = current.get(food)
+            if old is not None and day <= old:
+                continue
+            rows.append((day, food, 1))
+            if old is not None:
+                rows.append((old, food, -1))
+            current[food] = day
+        if rows:
+            state.update((list(current), list(current.values())))
+            yield pd.DataFrame(rows, columns=["published_date", "food_name", "videos"])
+
+    deltas = (_pairs(raw_stream, vocab).groupBy("video_id")
+              .applyInPandasWithState(move_days, DELTA_SCHEMA, STATE_SCHEMA, "append",
                                       GroupStateTimeout.NoTimeout))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
