@@ -2,15 +2,20 @@
 
 A *tables folder* holds one Parquet dataset per table, ``<dir>/<name>.parquet``.
 A ``TableStore`` is a writable folder of tables that jobs append to and
-replace.  Each table lives in numbered version folders (``<root>/<name>/v00000001``);
-the current version is the newest one whose ``_SUCCESS`` marker exists.
-Replacing writes a new version and never overwrites the one being read, which
-Spark cannot do in place; appending adds files to the current version.  One
-writer per store is assumed, as for the daily load.
+replace.  Each table lives in numbered version folders
+(``<root>/<name>/v00000001-<attempt>``); the current version is the highest
+number whose ``_SUCCESS`` marker exists.  Every write goes to a fresh folder,
+so nothing is ever overwritten or deleted: a write that died half-way leaves
+a folder without a marker, which readers ignore.  Replacing writes a new
+version (Spark cannot overwrite a table it is reading); appending adds files
+to the current version.  One writer per store is assumed, as for the daily
+load.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,20 +65,22 @@ class TableStore:
 
     # -- layout ---------------------------------------------------------------
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str) -> list[tuple[int, str]]:
+        """Complete versions of ``name`` as (number, folder), ascending."""
         table_dir = self._Path(f"{self.root}/{name}")
         if not self._fs.exists(table_dir):
             return []
         found = []
         for status in self._fs.listStatus(table_dir):
             leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("v") and leaf[1:].isdigit():
+            number = leaf[1:9]
+            if status.isDirectory() and leaf.startswith("v") and number.isdigit():
                 if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(leaf[1:]))
+                    found.append((int(number), f"{self.root}/{name}/{leaf}"))
         return sorted(found)
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:08d}"
+    def _new_version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
@@ -82,7 +89,7 @@ class TableStore:
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name!r} not found in {self.root}")
-        return self._version_path(name, versions[-1])
+        return versions[-1][1]
 
     # -- reads and writes -----------------------------------------------------
 
@@ -97,7 +104,7 @@ class TableStore:
         within files) so readers filtering on it skip files by their min/max.
         """
         versions = self._versions(name)
-        target = self._version_path(name, (versions[-1] + 1) if versions else 1)
+        target = self._new_version_path(name, (versions[-1][0] + 1) if versions else 1)
         if sort_by is not None:
             n = range_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             df = df.repartitionByRange(n, F.col(sort_by)).sortWithinPartitions(sort_by)
@@ -120,17 +127,20 @@ class TableStore:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
 
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
-        """Write ``df`` as exactly version ``version`` (overwriting a partial earlier attempt).
+        """Write ``df`` as version number ``version`` unless a complete one already exists.
 
-        Streaming sinks number versions by micro-batch so a replayed batch
-        rewrites its own version instead of adding another.
+        Streaming sinks number versions by micro-batch, so a replayed batch whose
+        earlier attempt completed adds nothing, and one whose attempt died
+        writes a fresh folder beside the incomplete one.
         """
-        df.write.mode("overwrite").parquet(self._version_path(name, version))
+        if any(v == version for v, _ in self._versions(name)):
+            return
+        df.write.mode("errorifexists").parquet(self._new_version_path(name, version))
 
     def read_version_before(self, name: str, version: int) -> DataFrame | None:
         """The newest complete version below ``version``, or None."""
-        older = [v for v in self._versions(name) if v < version]
-        return self.spark.read.parquet(self._version_path(name, older[-1])) if older else None
+        older = [path for v, path in self._versions(name) if v < version]
+        return self.spark.read.parquet(older[-1]) if older else None
 
     def is_directory(self, path: str) -> bool:
         p = self._Path(path)

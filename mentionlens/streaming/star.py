@@ -1,8 +1,8 @@
 """Keeping the star schema current from streamed bronze rows.
 
 Each micro-batch is written to the store's streamed bronze folder as its own
-partition (dynamic overwrite, so a replayed batch replaces rather than
-duplicates it), then the incremental star loads run over only the videos the
+partition (a replayed batch finds its committed partition and does not write
+it again), then the incremental star loads run over only the videos the
 batch touches (all of their bronze rows, found by a broadcast semi join on
 the batch's ids): new foods and channels are appended with keys after the
 stored ones, and videos without fact rows get theirs.  The mart's per-food
@@ -41,8 +41,9 @@ def refresh_star_batch(store: TableStore, batch: DataFrame, batch_id: int, usda_
         return
     bronze_dir = f"{store.root}/{STREAMED_BRONZE}"
     replayed = store.is_directory(f"{bronze_dir}/stream_batch={batch_id}")
-    (batch.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(bronze_dir))
+    if not replayed:
+        batch.withColumn("stream_batch", F.lit(batch_id)).write.mode("append").partitionBy(
+            "stream_batch").parquet(bronze_dir)
     ids = batch.select("video_id").where(F.col("video_id").isNotNull()).distinct()
     if n <= BROADCAST_BATCH_ROWS:
         ids = F.broadcast(ids)

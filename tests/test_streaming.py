@@ -97,3 +97,19 @@ def test_streamed_star_matches_batch_mart_counts(spark):
     batch = build_star(everything, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00").mart
     assert streamed == {r.food_name: (r.video_mention_count, r.mention_rank) for r in batch.collect()}
     assert store.read("fact_mentions").groupBy("mention_key").count().where("count > 1").count() == 0
+
+
+def test_replayed_star_batch_changes_nothing(spark):
+    from mentionlens.streaming.star import refresh_star_batch
+    store = TableStore(spark, tempfile.mkdtemp(prefix="replay-"))
+    cal = date_dimension(spark)
+    first = raw(spark, [_video("a", "rice,banana", "2024-01-01 10:00:00", "2024-01-02 02:00:00")])
+    second = raw(spark, [_video("b", "rice", "2024-02-01 10:00:00", "2024-02-02 02:00:00", channel="Other"),
+                         _video("a", "rice,egg", "2024-01-01 10:00:00", "2024-03-02 02:00:00")])
+    refresh_star_batch(store, first, 0, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
+    refresh_star_batch(store, second, 1, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
+    before = {t: sorted(store.read(t).collect()) for t in ("dim_foods", "dim_channels", "fact_mentions", "food_mart")}
+    refresh_star_batch(store, second, 1, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
+    after = {t: sorted(store.read(t).collect()) for t in before}
+    assert after == before
+    assert {r.food_name: r.video_mention_count for r in after["food_mart"]} == {"rice": 2, "banana": 1}
