@@ -36,3 +36,11 @@ FROM documents d JOIN food_lexicon l ON l.match_order IS NOT NULL AND contains(l
 WHERE d.text IS NOT NULL
 GROUP BY 1, 2
 """
+
+WHOLE_WORD_DOCUMENT_MENTIONS_SQL = """
+SELECT d.doc_id, l.canonical_name AS food_name, CAST(count(*) AS INTEGER) AS n_keywords
+FROM documents d JOIN food_lexicon l ON l.match_order IS NOT NULL
+  AND regexp_matches(lower(d.text), '(^|[^\\p{L}\\p{Nd}])' || l.keyword || '([^\\p{L}\\p{Nd}]|$)')
+WHERE d.text IS NOT NULL
+GROUP BY 1, 2
+"""

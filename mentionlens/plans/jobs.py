@@ -130,6 +130,12 @@ def document_term_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.document_term_mentions(t.documents, t.vocabulary)
 
 
+def whole_word_document_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag free-text documents counting only whole-word keyword occurrences."""
+    t = SourceTables(spark, tables_dir)
+    return documents.document_term_mentions(t.documents, t.vocabulary, whole_word=True)
+
+
 # -- silver -----------------------------------------------------------------------------
 
 def stage_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,7 @@ ORACLE_SQL: dict[str, str] = {
     "dedupe_bronze": with_views(audits.DEDUPE_BRONZE_SQL),
     "keyword_provenance_audit": with_views(audits.KEYWORD_PROVENANCE_AUDIT_SQL),
     "document_term_mentions": with_views(documents.DOCUMENT_TERM_MENTIONS_SQL),
+    "whole_word_document_mentions": with_views(documents.WHOLE_WORD_DOCUMENT_MENTIONS_SQL),
     "stage_videos": with_views("SELECT * FROM stage_videos"),
     "food_mentions": with_views("SELECT * FROM food_mentions"),
     "nutrients_by_name": with_views("SELECT * FROM nutrients_by_name"),
