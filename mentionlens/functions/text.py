@@ -67,7 +67,10 @@ def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False
         return automaton_keyword_hits(text, keywords, whole_word)
     tests = []
     for kw in keywords:
-        found = text.rlike(whole_word_pattern(kw)) if whole_word else text.contains(F.lit(kw))
+        found = text.contains(F.lit(kw))
+        if whole_word:
+            # The substring test is cheap and short-circuits the boundary regex for most texts.
+            found = found & text.rlike(whole_word_pattern(kw))
         tests.append(F.when(found, F.lit(kw)))
     return F.array_compact(F.array(*tests))
 
