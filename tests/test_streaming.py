@@ -113,3 +113,32 @@ def test_replayed_star_batch_changes_nothing(spark):
     after = {t: sorted(store.read(t).collect()) for t in before}
     assert after == before
     assert {r.food_name: r.video_mention_count for r in after["food_mart"]} == {"rice": 2, "banana": 1}
+
+
+def test_page_stream_completes_the_ledger_after_a_stop_between_writes(spark, monkeypatch):
+    landing = tempfile.mkdtemp(prefix="landing-stop-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-stop-"))
+    store.seed(bronze.RAW, raw(spark, [_video("known", "rice", "2026-01-01 10:00:00", "2026-01-02 02:00:00")]))
+    store.seed(bronze.LEDGER, ledger(spark, ["ledgered"]))
+    day1 = pages(spark, [{"response_id": 1, "body": page_body([
+        {"id": "v1", "title": "banana"}, {"id": "v2", "title": "oatmeal"}])}])
+    _land(day1, landing, "day1")
+    checkpoint = f"{store.root}/_checkpoints/ingest"
+    real_append = TableStore.append
+
+    def stop_before_ledger(self, name, df):
+        if name == bronze.LEDGER:
+            raise RuntimeError("stopped between the writes")
+        real_append(self, name, df)
+
+    monkeypatch.setattr(TableStore, "append", stop_before_ledger)
+    query = ingest_pages_stream(read_stream(spark, landing, day1.schema), store, VOCAB, checkpoint)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    monkeypatch.setattr(TableStore, "append", real_append)
+    assert store.read(bronze.RAW).count() == 3 and store.read(bronze.LEDGER).count() == 1
+    ingest_pages_stream(read_stream(spark, landing, day1.schema), store, VOCAB, checkpoint).awaitTermination()
+    assert store.read(bronze.RAW).count() == 3
+    assert sorted(r.video_id for r in store.read(bronze.LEDGER).collect()) == ["ledgered", "v1", "v2"]
