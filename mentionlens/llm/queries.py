@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import bpe, exact_dedup, simhash, token_counts
+from mentionlens.llm import bpe, exact_dedup, neighbours, simhash, token_counts
 
 #: A document over so many tokens does not fit a training window.
 WINDOW_TOKENS = 2048
@@ -55,3 +55,9 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=3, distance=2)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth embedding."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
