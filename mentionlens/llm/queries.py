@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import bpe, exact_dedup, neighbours, simhash, token_counts
+from mentionlens.llm import bpe, exact_dedup, language, mixing, neighbours, quality, simhash, token_counts, toxicity
+from mentionlens.llm.stored import stored
 
 #: A document over so many tokens does not fit a training window.
 WINDOW_TOKENS = 2048
@@ -61,3 +62,44 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth embedding."""
     vectors = table(spark, tables_dir, "embeddings")
     return neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def fold(doc_id: str, folds: int):
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest shows the accuracy."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    model = language.fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.nearest").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest shows the accuracy."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every appearance of every document in a mixture that evens out the sources, none seen over twice."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).select("doc_id", "source", "mixed.*")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; the rest shows the accuracy."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    measured, names = quality.with_statistics(docs.select("doc_id", held_out.alias("held_out"), "text"))
+    measured = stored(measured.drop("text"), "statistics")
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    model = quality.fit_rules(measured.where(~F.col("held_out")).join(known, "doc_id"), names, "label")
+    scored = measured.select("doc_id", "held_out", quality.rule_score(model, names).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
