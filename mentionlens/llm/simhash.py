@@ -158,25 +158,24 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def component_ids(marked: DataFrame, distance: int) -> DataFrame:
-    """Adds ``component_id`` to rows of ``id`` and ``print``: the smallest id reachable over near prints.
+    """Adds to rows with an ``id`` and a ``print`` their component's ``root`` print and ``component_id``.
 
-    NULL ids count only in components that have no other.
+    ``component_id`` is the smallest id reachable over near prints; NULL ids count only if there is no other.
     """
     least = stored(marked.groupBy("print").agg(F.min("id").alias("least")), "distinct-prints")
     roots = connected_components(near_links(least.select("print"), distance))
     least = least.join(roots, least["print"] == roots["node"], "left").select(
         "print", "least", F.coalesce("root", "print").alias("root"))
     of_root = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(least.join(of_root, "root").select("print", "component_id"), "print")
+    return marked.join(least.join(of_root, "root").select("print", "root", "component_id"), "print")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3,
                     distance: int = 2) -> DataFrame:
-    """One row (``id``, ``print``, ``component_id``) for each document.
+    """One row (``id``, ``print``, ``root``, ``component_id``) for each document.
 
-    Documents are linked if their fingerprints differ in at most ``distance`` bits; ``component_id`` is the
-    smallest id among all documents reachable over links, itself included. NULL texts count as empty, and
-    all texts without words are linked. Repeated rows are returned each; an empty table gives none.
+    Documents are linked if their fingerprints differ in at most ``distance`` bits. NULL texts count as
+    empty, and all texts without words are linked. Repeated rows are returned each; an empty table gives none.
     """
     prints = docs.select(docs[doc_id].alias("id"), fingerprint(docs[text], shingle_words).alias("print"))
     return component_ids(stored(prints, "prints"), distance)
@@ -184,11 +183,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3,
                          distance: int = 2) -> DataFrame:
-    """The document with the smallest id of each component; columns stay as they are.
-
-    Ids are taken to name documents: rows that repeat the id of a document that stays, stay with it. Rows
-    with a NULL id always stay.
-    """
-    found = near_duplicates(docs, text, doc_id, shingle_words, distance)
-    dropped = found.where("id != component_id").select(F.col("id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[doc_id] == dropped["_dropped"], "left_anti")
+    """One row of each component, that with the smallest id; columns stay as they are."""
+    marked = stored(docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[doc_id].alias("id"),
+        fingerprint(docs[text], shingle_words).alias("print"), F.monotonically_increasing_id().alias("number")), "marked")
+    found = stored(component_ids(marked.select("id", "print", "number"), distance), "components")
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "number"))["number"].alias("number"))
+    dropped = found.select("number").join(kept, "number", "left_anti")
+    return marked.join(dropped, "number", "left_anti").select("row.*")
