@@ -27,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Entries that a worker's cache holds at most.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_200_000
 #: Unicode's White_Space characters, as a regex class body.
 BLANKS = r"\t-\r \x85\xa0  -     　"
 
@@ -70,6 +70,17 @@ class Cache(dict):
         return value
 
 
+class Followers(dict):
+    """For one token, whether each token met after it so far stays apart from it."""
+
+    def __init__(self, apart, left: int | None):
+        self.apart, self.left = apart, left
+
+    def __missing__(self, right: int) -> bool:
+        value = self[right] = self.apart(self.left, right)
+        return value
+
+
 class MergeTable:
     """The merge rules of a byte-level tokenizer file, ready to encode single pieces."""
 
@@ -100,7 +111,8 @@ class MergeTable:
                 self.automaton.add_word(text, (token, len(text)))
         self.automaton.make_automaton()
         self.edges = (Cache(lambda t: self._edge(t, 0)), Cache(lambda t: self._edge(t, 1)))
-        self.apart = Cache(self._apart, 1_000_000)
+        self.after = Cache(lambda left: Followers(self._apart, left), 20_000)
+        self.at_start = Followers(lambda left, right: True, None)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens at one end of a token while it is built, each with the merge rank that absorbs it."""
@@ -112,9 +124,9 @@ class MergeTable:
             *halves, absorbed = self.parts[token]
             token = halves[side]
 
-    def _apart(self, pair: tuple[int, int]) -> bool:
+    def _apart(self, left_token: int, right_token: int) -> bool:
         """Whether two neighbouring tokens stay apart: no merge across them comes before those inside."""
-        left, right = self.edges[1][pair[0]], self.edges[0][pair[1]]
+        left, right = self.edges[1][left_token], self.edges[0][right_token]
         i = j = 0
         while True:
             (a, a_goes), (b, b_goes) = left[i], right[j]
@@ -131,14 +143,15 @@ class MergeTable:
     def encode(self, piece: str) -> tuple[int, ...]:
         """Token ids of one piece."""
         piece = (piece if piece.isascii() else piece.encode().decode("latin-1")) + self.end
-        last: list = [None] * (len(piece) + 1)
-        apart = self.apart
+        last: list = [None] * (len(piece) + 1)  # the last token of each prefix, with its length
+        follow = [self.at_start] * (len(piece) + 1)  # which tokens may come after it
+        after = self.after
         for at, found in self.automaton.iter(piece):
-            token, size = found
-            if last[at + 1] is None:
-                start = at + 1 - size
-                if not start or (before := last[start]) and apart[before[0], token]:
-                    last[at + 1] = found
+            at += 1
+            if last[at] is None:
+                token, size = found
+                if follow[at - size][token]:
+                    last[at], follow[at] = found, after[token]
         ids, at = [], len(piece)
         while at:
             token, size = last[at]
@@ -160,8 +173,13 @@ class TextEncoder:
         # No piece holds a blank after another character, so a run without blanks can be kept whole.
         self.runs = re.compile(rf" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+").findall
         self.special = re.compile(f"({'|'.join(map(re.escape, self.table.special)) or '(?!)'})")
-        of_piece = Cache(self.table.encode)
-        self.of_run = Cache(lambda run: tuple(chain.from_iterable(map(of_piece.__getitem__, self.pieces(run)))))
+        self.of_run = Cache(self._encode_run)
+
+    def _encode_run(self, run: str) -> tuple[int, ...]:
+        pieces = self.pieces(run)
+        if len(pieces) == 1:
+            return self.table.encode(run)
+        return tuple(chain.from_iterable(map(self.of_run.__getitem__, pieces)))  # a piece is a run, too
 
     def encode(self, text: str, ids: array) -> None:
         """Appends the token ids of a text; strings of special tokens inside it become those tokens."""

@@ -38,10 +38,15 @@ class LengthEncoder:
             rf"'(?:[stmd]|re|ve|ll)|[{letter}]+|[{number}]|[^{BLANKS}{letter}{number}]+"
         ).findall
         self.special = re.compile("|".join(map(re.escape, self.table.special)) or "(?!)")
-        of_piece = Cache(lambda piece: len(self.table.encode(piece)))
-        self.missing = Cache(lambda word: sum(map(of_piece.__getitem__, self.pieces(word))))
+        self.missing = Cache(self._count_word)
         self.frequent = dict(frequent)
 
+    def _count_word(self, word: str) -> int:
+        pieces = self.pieces(word)
+        if len(pieces) == 1:
+            return len(self.table.encode(word))
+        return sum(map(self.missing.__getitem__, pieces))
+
     def count(self, text: str) -> int:
         total = 0
         if "<" in text or not text.isascii():
