@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.llm.stored import stored
+from mentionlens.llm.stored import stored, unused_name
 
 #: Bytes that the first step reads; each later one reads so many times more.
 FIRST_BYTES, MORE = 64, 16
@@ -28,10 +28,11 @@ def blanks_as_one_space(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
 
 
-def find_copies(docs: DataFrame, key: Column, doc_id: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
+def find_copies(docs: DataFrame, key: Column, doc_id: str = "doc_id", keep: list[str] | None = None,
+                into: str = "copies") -> DataFrame:
     """Groups rows whose ``key`` text is equal byte for byte and names the row of each group that stays.
 
-    Returns every row with the columns ``keep`` (all by default) and a struct ``copies`` of ``keep_id``
+    Returns every row with the columns ``keep`` (all by default) and a struct ``into`` of ``keep_id``
     (smallest id of the group), ``group_size`` and ``kept`` (true for one row of each group). A NULL key
     counts as empty. Rows with a NULL id stay only if their group has no other; of repeated rows with one
     id, one stays. An empty table gives an empty result.
@@ -57,7 +58,7 @@ def find_copies(docs: DataFrame, key: Column, doc_id: str = "doc_id", keep: list
         split = stored(rows.join(sizes, ["group", "part"]).select(
             "row", "ident", F.when(~done, F.col("body")).alias("body"), group.alias("group"),
             done.alias("done"), copies.alias("copies")), "radix")
-        found.append(split.where("done").select("row.*", "copies"))
+        found.append(split.where("done").select("row.*", F.col("copies").alias(into)))
         rows = split.where(~F.col("done")).select("row", "ident", "body", "group")
         if rows.isEmpty():
             return reduce(DataFrame.unionAll, found)
@@ -66,4 +67,6 @@ def find_copies(docs: DataFrame, key: Column, doc_id: str = "doc_id", keep: list
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row of each group of texts that are equal up to white space; columns stay as they are."""
-    return find_copies(docs, blanks_as_one_space(docs[text]), doc_id).where("copies.kept").select(docs.columns)
+    copies = unused_name(docs, "copies")
+    found = find_copies(docs, blanks_as_one_space(docs[text]), doc_id, into=copies)
+    return found.where(F.col(copies)["kept"]).drop(copies)

@@ -94,18 +94,17 @@ def plan_mixture(docs: DataFrame, source: str = "source", text: str = "text", do
         "source", "tokens", "weight", "passes", F.coalesce("cut", F.lit(-1)).alias("cut")), "mixture")
 
 
-def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", doc_id: str = "doc_id", **targets) -> DataFrame:
-    """``docs`` with each row as often as its source's weight asks for, and a struct ``mixed``.
-
-    ``mixed`` holds the ``turn`` (pass over the source, from 0), the ``place`` in the order of that pass, and
-    the source's ``weight``. A NULL source is a source of its own; NULL texts count one token, as empty ones
-    do; fully repeated rows share their places. An empty table gives an empty result. ``targets`` are those
-    of :func:`plan_mixture`.
+def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", doc_id: str = "doc_id",
+                into: str | None = None, **targets) -> DataFrame:
+    """``docs`` with each row as often as its source's weight asks for.
+
+    If ``into`` names a column, it gets a struct of the ``turn`` (pass over the source, from 0), the ``place``
+    in the order of that pass, and the source's ``weight``. A NULL source is a source of its own; NULL texts
+    count one token, as empty ones do; fully repeated rows share their places. An empty table gives an empty
+    result. ``targets`` are those of :func:`plan_mixture`.
     """
-    plan = plan_mixture(docs, source, text, doc_id, **targets).select(F.struct("*").alias("_plan"))
-    turns = docs.join(plan, docs[source].eqNullSafe(F.col("_plan.source"))).withColumn(
-        "_turn", F.explode(F.sequence(F.lit(0), F.col("_plan.passes"))))
-    at = place(F.xxhash64(docs[doc_id], docs[text]), F.col("_turn"))
-    turns = turns.withColumn("_at", at).where((F.col("_turn") < F.col("_plan.passes")) | (F.col("_at") <= F.col("_plan.cut")))
-    mixed = F.struct(F.col("_turn").alias("turn"), F.col("_at").alias("place"), F.col("_plan.weight").alias("weight"))
-    return turns.select(*(docs[c] for c in docs.columns), mixed.alias("mixed"))
+    row, plan = F.struct(*(docs[c] for c in docs.columns)).alias("row"), plan_mixture(docs, source, text, doc_id, **targets)
+    keyed = docs.select(row, docs[source].alias("of"), F.xxhash64(docs[doc_id], docs[text]).alias("ident"))
+    turns = keyed.join(plan, F.col("of").eqNullSafe(F.col("source"))).withColumn("turn", F.explode(F.sequence(F.lit(0), "passes")))
+    turns = turns.withColumn("place", place(F.col("ident"), F.col("turn"))).where("turn < passes or place <= cut")
+    return turns.select("row.*", *([F.struct("turn", "place", "weight").alias(into)] if into else []))

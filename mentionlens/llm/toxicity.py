@@ -176,7 +176,10 @@ def learn(toxic: list[str], clean: list[str]) -> dict:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id") -> str:
-    """Learns a model from a bounded sample of the labelled documents (label 0 or 1), as JSON text."""
+    """Learns a model from a bounded sample of the labelled documents (label 0 or 1), as JSON text.
+
+    Without labelled documents, nothing is taken for toxic.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: tuple[list[str], list[str]] = ([], [])
@@ -187,7 +190,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
 
     known = labels.select(doc_id, (F.col(label) > 0).cast("int").alias(label))
     sample = labelled_sample(docs, known, label, SAMPLE, doc_id, text)
-    return sample.repartition(1).mapInArrow(fit, "model string").first()["model"]
+    model = sample.repartition(1).mapInArrow(fit, "model string").first()
+    return model["model"] if model else json.dumps(learn([], []))
 
 
 @lru_cache(maxsize=4)
