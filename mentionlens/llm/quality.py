@@ -12,9 +12,11 @@ import re
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionlens.llm.samples import first_by_hash
+
 #: Labelled documents of each class that the rules are fitted on at most.
 SAMPLE = 10_000
 TREES, DEPTH = 20, 3
@@ -71,8 +73,7 @@ def fit_rules(statistics: DataFrame, names: list[str], label: str, doc_id: str =
     At most ``SAMPLE`` rows of each label count, the same ones on every run. With one label only, or none,
     there are no rules and the intercept gives that label, or even odds.
     """
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(doc_id), doc_id))
-    known = statistics.where(F.col(label).isNotNull()).withColumn("_place", place).where(F.col("_place") <= SAMPLE)
+    known = first_by_hash(statistics.where(F.col(label).isNotNull()), label, doc_id, SAMPLE)
     sample = VectorAssembler(inputCols=names, outputCol="_all").transform(known).select(F.col(label).cast("double").alias("_label"), "_all", *names).coalesce(4).cache()
     labels = [row[0] for row in sample.select("_label").distinct().collect()]
     if len(labels) < 2:

@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_by_hash(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows for each value of ``label``, those whose ``key`` has the smallest hashes.
+
+    Only rows whose hash is small enough for about twice that number are sorted, so a label that most rows
+    have costs its task no more than others do.
+    """
+    counts = rows.groupBy(F.col(label).alias("_of")).agg(F.count("*").alias("_n"))
+    place = F.shiftrightunsigned(F.xxhash64(key), 1)
+    near = rows.join(counts, rows[label] == counts["_of"]).withColumn("_at", place).where(
+        F.col("_at") / 2.0**63 * F.col("_n") <= 2 * per_label + 100)
+    order = F.row_number().over(Window.partitionBy(label).orderBy("_at", key))
+    return near.withColumn("_place", order).where(F.col("_place") <= per_label).select(*rows.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``text`` and ``label`` of at most ``per_label`` documents for each label, the same ones on every run.
@@ -15,7 +29,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     """
     ids = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(
         F.min(label).alias("label"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("_id"), "_id"))
-    chosen = ids.withColumn("_place", place).where(F.col("_place") <= per_label).drop("_place")
+    chosen = first_by_hash(ids, "label", "_id", per_label)
     found = docs.select(F.col(doc_id).alias("_id"), F.coalesce(text, F.lit("")).alias("text"))
     return found.join(F.broadcast(chosen), "_id").select("text", "label")
