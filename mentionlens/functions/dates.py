@@ -24,7 +24,7 @@ def parse_published_text(text: Column) -> Column:
 
 def iso_utc_text(ts: Column) -> Column:
     """Format as yyyy-MM-dd'T'HH:mm:ss'Z' with whole seconds."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.concat(F.replace(F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -2,9 +2,9 @@
 
 Matching is substring-based by default: no word boundaries, overlapping
 keywords all count ("bagel" finds gel and bagel).  ``whole_word=True`` only
-counts occurrences not touching a letter or digit.  Each keyword becomes one
-``contains``/``rlike`` test combined with ``array_compact`` so the whole tag
-list is one code-generated expression.
+counts occurrences not touching a letter or digit.  The keywords are one constant
+array, filtered by what each text contains, whether there are thirty or many
+thousands.
 
 ``with_keyword_hits`` evaluates the searched text and the tags exactly once
 per row.  The text is projected into its own column (inside the per-keyword
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,88 +37,34 @@ def search_text(title: Column, description: Column) -> Column:
     return F.concat(F.lower(F.coalesce(title, F.lit(""))), F.lit(" "), F.lower(description))
 
 
-def _java_regex_literal(term: str) -> str:
-    """Quote a term for a Java regex, escaping every non-alphanumeric character."""
-    return "".join(ch if ch.isalnum() or ch == " " else f"\\x{{{ord(ch):X}}}" for ch in term)
+_BETWEEN = "\x00"
+"""Separates keywords in one constant; no text or keyword holds it."""
 
 
-def whole_word_pattern(term: str) -> str:
-    """Regex finding ``term`` with no letter or digit just before or after it."""
-    return rf"(?<![\p{{L}}\p{{Nd}}]){_java_regex_literal(term)}(?![\p{{L}}\p{{Nd}}])"
-
-
-JVM_KEYWORD_LIMIT = 500
-"""Up to this many keywords each is one JVM-side test; larger vocabularies use one automaton pass."""
-
-
-def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False,
-                 method: str = "auto") -> Column:
+def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False) -> Column:
     """Array of the keywords found in ``text``, in the given order.
 
     ``text`` must already be lower-cased if matching is meant to ignore case.
-    A NULL text finds nothing (an empty array).  ``method`` is "jvm" (one
-    code-generated test per keyword), "automaton" (a vectorised Aho-Corasick
-    pass per text, for vocabularies of thousands of terms) or "auto".
+    A NULL text finds nothing (an empty array).
     """
     if not keywords:
         return F.array().cast("array<string>")
-    if method == "automaton" or (method == "auto" and len(keywords) > JVM_KEYWORD_LIMIT):
-        return automaton_keyword_hits(text, keywords, whole_word)
-    tests = []
-    for kw in keywords:
-        found = text.contains(F.lit(kw))
-        if whole_word:
-            # The substring test is cheap and short-circuits the boundary regex for most texts.
-            found = found & text.rlike(whole_word_pattern(kw))
-        tests.append(F.when(found, F.lit(kw)))
-    return F.array_compact(F.array(*tests))
-
-
-def automaton_keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False) -> Column:
-    """Keyword hits from one Aho-Corasick pass over each text (Arrow-batched Pandas UDF).
-
-    Finds every occurrence, overlapping ones included, exactly like the
-    per-keyword substring tests; with ``whole_word`` an occurrence counts only
-    when no letter or decimal digit touches it.  The automaton is built once
-    per task from the keyword list shipped with the function.
-    """
-    ordered = tuple(keywords)
-
-    # Defined here so the function and its keyword list are shipped to the Python workers by value.
-    def find_all(texts: pd.Series) -> pd.Series:
-        import unicodedata
-
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for index, keyword in enumerate(ordered):
-            automaton.add_word(keyword, index)
-        automaton.make_automaton()
-
-        def is_word_char(ch: str) -> bool:
-            category = unicodedata.category(ch)
-            return category.startswith("L") or category == "Nd"
+    terms = F.split(F.lit(_BETWEEN.join(keywords)), _BETWEEN)  # folds to one constant array, of any length
 
-        out = []
-        for value in texts:
-            found: set[int] = set()
-            if value is not None:
-                for end, index in automaton.iter(value):
-                    if whole_word:
-                        start = end - len(ordered[index]) + 1
-                        if (start > 0 and is_word_char(value[start - 1])) or \
-                                (end + 1 < len(value) and is_word_char(value[end + 1])):
-                            continue
-                    found.add(index)
-            out.append([ordered[i] for i in sorted(found)])
-        return pd.Series(out)
+    def found(term: Column) -> Column:
+        if not whole_word:
+            return text.contains(term)
+        quoted = F.concat(F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        bounded = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
+        # The substring test is cheap and spares most texts the regex.
+        return text.contains(term) & F.regexp_like(text, bounded)
 
-    return F.pandas_udf(find_all, "array<string>")(text)
+    return F.coalesce(F.filter(terms, found), F.array().cast("array<string>"))
 
 
 def with_keyword_hits(df: DataFrame, text: Column, out: str, keywords: Sequence[str],
-                      whole_word: bool = False, method: str = "auto") -> DataFrame:
+                      whole_word: bool = False) -> DataFrame:
     """Add ``out`` = keyword_hits(text), computing ``text`` and the tags once per row."""
     staged = df.withColumn("_search_text", text)
-    tags = keyword_hits(F.col("_search_text"), keywords, whole_word, method).alias(out)
+    tags = keyword_hits(F.col("_search_text"), keywords, whole_word).alias(out)
     return staged.select(*df.columns, F.inline_outer(F.array(F.struct(tags))))

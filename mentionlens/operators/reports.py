@@ -37,7 +37,7 @@ def overlooked_foods(mart: DataFrame, min_protein_pct: float = 20.0) -> DataFram
     """Non-macronutrients with protein share of calories >= min_protein_pct and at most
     the mean video reach of all mart rows.  Zero or NULL calories are never divided."""
     mean_reach = mart.agg(F.avg("video_mention_count")).scalar()
-    protein_pct = F.lit(400.0) * F.col("usda_protein_g") / F.col("usda_calories")
+    protein_pct = F.try_divide(F.lit(400.0) * F.col("usda_protein_g"), F.col("usda_calories"))
     candidates = mart.where(~F.col("is_macronutrient") & (F.col("usda_calories") > 0))
     picked = candidates.withColumn("protein_pct", protein_pct)
     return (picked.where((F.col("protein_pct") >= min_protein_pct)

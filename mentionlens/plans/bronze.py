@@ -4,7 +4,9 @@ The batch of one run is computed once and written under the store's
 ``_batches`` folder, keyed by run time and mode, *before* either append:
 the cursor and the anti joins read tables the run itself changes, so a lazy
 plan re-evaluated between the two writes would see a different batch.  A
-restart with the same run time reuses the written batch.  Bronze is appended
+restart with the same run time reuses a written batch until its ledger append
+is done; a later call of the same run looks for pages landed since, under the
+cursor of its first call.  Bronze is appended
 first and the ledger second; both appends drop ids already present, so a
 rerun, or a restart after a stop between the writes, adds no duplicates.
 
@@ -22,7 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.operators.ingest import BRONZE_COLUMNS, extract_new_videos, watermark_value
+from mentionlens.operators.ingest import BRONZE_COLUMNS, extract_new_videos, high_watermark
 from mentionlens.operators.quality import STAR_RULES, quality_report
 from mentionlens.plans.star import refresh_star
 from mentionlens.sources.tables import TableStore
@@ -67,9 +69,12 @@ def load_bronze(store: TableStore, pages: DataFrame, vocab: Vocabulary, run_ts:
     spark = store.spark
     batch_store = TableStore(spark, f"{store.root}/_batches")
     label = _batch_label(run_ts, backfill)
-    if not batch_store.exists(label):
+    cursor_table, finished = f"{label}-cursor", f"{label}-finished"
+    if batch_store.latest_version(label) == batch_store.latest_version(finished):  # no batch was left half done
         raw, ledger = store.read(RAW), store.read(LEDGER)
-        cursor = None if backfill else watermark_value(raw, run_ts)
+        if not backfill and not batch_store.exists(cursor_table):
+            batch_store.replace(cursor_table, high_watermark(raw, run_ts).select("watermark"))
+        cursor = None if backfill else batch_store.read(cursor_table).scalar()
         candidates = extract_new_videos(pages, vocab, cursor).checkpoint(eager=True)
         n = candidates.count()
         in_ledger = present_ids(candidates, ledger, n).withColumn("in_ledger", F.lit(True))
@@ -91,6 +96,7 @@ def load_bronze(store: TableStore, pages: DataFrame, vocab: Vocabulary, run_ts:
                  .select("video_id", F.lit("SUCCESS").alias("processing_status")).checkpoint(eager=True))
     if not to_ledger.isEmpty():
         store.append(LEDGER, to_ledger)
+    batch_store.replace(finished, spark.range(1))
     return BronzeLoad(extracted=n, added=to_bronze)
 
 

@@ -82,6 +82,11 @@ class TableStore:
     def _new_version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
 
+    def latest_version(self, name: str) -> int:
+        """Number of the current version, 0 if there is none."""
+        versions = self._versions(name)
+        return versions[-1][0] if versions else 0
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
@@ -137,11 +142,21 @@ class TableStore:
             return
         df.write.mode("errorifexists").parquet(self._new_version_path(name, version))
 
-    def read_version_before(self, name: str, version: int) -> DataFrame | None:
-        """The newest complete version below ``version``, or None."""
-        older = [path for v, path in self._versions(name) if v < version]
+    def read_version_before(self, name: str, version: int, after: int = 0) -> DataFrame | None:
+        """The newest complete version below ``version`` and above ``after``, or None."""
+        older = [path for v, path in self._versions(name) if after < v < version]
         return self.spark.read.parquet(older[-1]) if older else None
 
+    def read_together(self, names: list[str]) -> DataFrame:
+        """The current versions of several tables of one schema, as one."""
+        return self.spark.read.parquet(*(self.path(name) for name in names))
+
+    def names(self) -> list[str]:
+        """All tables of the store that have a complete version."""
+        root = self._Path(self.root)
+        found = [s.getPath().getName() for s in self._fs.listStatus(root)] if self._fs.exists(root) else []
+        return [name for name in sorted(found) if self.exists(name)]
+
     def is_directory(self, path: str) -> bool:
         p = self._Path(path)
         return self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory()

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mentionlens.operators.staging import explode_terms, stage_videos
 from mentionlens.sources.tables import TableStore
-from mentionlens.streaming.sources import apply_counts
+from mentionlens.streaming.sources import apply_counts, checkpoint_id
 from mentionlens.vocabulary import Vocabulary
 
 REACH, DAILY = "food_reach", "daily_mentions"
@@ -43,7 +43,7 @@ def food_reach_stream(raw_stream: DataFrame, store: TableStore, vocab: Vocabular
               .groupBy("food_name").agg(F.count(F.lit(1)).alias("videos")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_counts(store, REACH, batch_id, batch, ["food_name"], "videos", mode="replace")
+        apply_counts(store, REACH, checkpoint_id(store.spark, checkpoint), batch_id, batch, ["food_name"], "videos", mode="replace")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint))
@@ -84,7 +84,8 @@ def daily_mentions_stream(raw_stream: DataFrame, store: TableStore, vocab: Vocab
                                       GroupStateTimeout.NoTimeout))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_counts(store, DAILY, batch_id, batch, ["published_date", "food_name"], "videos", mode="add")
+        apply_counts(store, DAILY, checkpoint_id(store.spark, checkpoint), batch_id, batch,
+                     ["published_date", "food_name"], "videos", mode="add")
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -26,28 +26,28 @@ from mentionlens.operators.staging import food_mentions, stage_videos
 from mentionlens.plans.bronze import BROADCAST_BATCH_ROWS
 from mentionlens.plans.star import CHANNELS, FACT, FOODS, MART
 from mentionlens.sources.tables import TableStore
+from mentionlens.streaming.sources import checkpoint_id
 from mentionlens.vocabulary import Vocabulary
 
 
 STREAMED_BRONZE = "streamed_bronze"
 
 
-def refresh_star_batch(store: TableStore, batch: DataFrame, batch_id: int, usda_foods: DataFrame,
+def refresh_star_batch(store: TableStore, batch: DataFrame, batch_name: str, usda_foods: DataFrame,
                        calendar: DataFrame, vocab: Vocabulary, run_ts: str | datetime) -> None:
     """Apply one batch of bronze rows to the stored star (creating it on the first batch)."""
     batch = batch.checkpoint(eager=True)
     n = batch.count()
     if n == 0:
         return
-    bronze_dir = f"{store.root}/{STREAMED_BRONZE}"
-    replayed = store.is_directory(f"{bronze_dir}/stream_batch={batch_id}")
+    bronze = TableStore(store.spark, f"{store.root}/{STREAMED_BRONZE}")
+    replayed = bronze.exists(batch_name)  # only a complete write counts
     if not replayed:
-        batch.withColumn("stream_batch", F.lit(batch_id)).write.mode("append").partitionBy(
-            "stream_batch").parquet(bronze_dir)
+        bronze.replace(batch_name, batch)
     ids = batch.select("video_id").where(F.col("video_id").isNotNull()).distinct()
     if n <= BROADCAST_BATCH_ROWS:
         ids = F.broadcast(ids)
-    rows = store.spark.read.parquet(bronze_dir).drop("stream_batch").join(ids, "video_id", "left_semi")
+    rows = bronze.read_together(bronze.names()).join(ids, "video_id", "left_semi")
     stage = stage_videos(rows)
     mentions = food_mentions(stage, vocab)
     def stored(name: str) -> DataFrame | None:
@@ -70,7 +70,8 @@ def star_refresh_stream(raw_stream: DataFrame, store: TableStore, usda_foods: Da
                         vocab: Vocabulary, run_ts: str | datetime, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_star_batch(store, batch, batch_id, usda_foods, calendar, vocab, run_ts)
+        name = f"{checkpoint_id(store.spark, checkpoint)}-{batch_id:012d}"
+        refresh_star_batch(store, batch, name, usda_foods, calendar, vocab, run_ts)
 
     writer = raw_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

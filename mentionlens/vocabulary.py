@@ -60,7 +60,7 @@ class Vocabulary:
         )
 
     @classmethod
-    def from_lexicon(cls, lexicon: DataFrame, max_terms: int = 20_000) -> "Vocabulary":
+    def from_lexicon(cls, lexicon: DataFrame) -> "Vocabulary":
         """Build from a lexicon table.
 
         Columns: keyword, match_order (NULL for forms used only as synonyms),
@@ -68,10 +68,7 @@ class Vocabulary:
         """
         rows = (lexicon.select("keyword", "match_order", "canonical_name", "is_macronutrient",
                                "is_sports_nutrition", "is_whole_food")
-                .where(F.col("keyword").isNotNull())
-                .limit(max_terms + 1).collect())
-        if len(rows) > max_terms:
-            raise ValueError(f"lexicon has more than {max_terms} terms; raise max_terms explicitly")
+                .where(F.col("keyword").isNotNull()).collect())
         searched = sorted((r for r in rows if r.match_order is not None),
                           key=lambda r: (r.match_order, r.keyword))
         synonyms = {r.keyword: r.canonical_name for r in rows

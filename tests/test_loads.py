@@ -54,6 +54,18 @@ def test_load_adds_new_videos_once_and_records_them(spark):
     assert store.read(bronze.RAW).count() == 3 and store.read(bronze.LEDGER).count() == 4
 
 
+def test_a_second_call_of_a_run_loads_pages_landed_since(spark):
+    store = _store(spark, [OLD], [])
+    bronze.load_bronze(store, _landed(spark), VOCAB, RUN)
+    late = pages(spark, [{"response_id": 2, "body": page_body([
+        {"id": "late", "title": "rice", "published": "2026-07-30T10:00:00Z"},  # before the newest video by now stored
+        {"id": "new1", "title": "banana bread", "published": "2026-08-01T07:00:00Z"}])}])
+    again = bronze.load_bronze(store, _landed(spark).unionByName(late), VOCAB, RUN)
+    assert [r.video_id for r in again.added.collect()] == ["late"]
+    ids = [r.video_id for r in store.read(bronze.RAW).collect()]
+    assert sorted(ids) == sorted(set(ids)) and "late" in ids
+
+
 def test_restart_after_a_stop_between_the_writes_adds_no_duplicates(spark, monkeypatch):
     store = _store(spark, [OLD], [])
     real_append = TableStore.append

@@ -106,10 +106,10 @@ def test_replayed_star_batch_changes_nothing(spark):
     first = raw(spark, [_video("a", "rice,banana", "2024-01-01 10:00:00", "2024-01-02 02:00:00")])
     second = raw(spark, [_video("b", "rice", "2024-02-01 10:00:00", "2024-02-02 02:00:00", channel="Other"),
                          _video("a", "rice,egg", "2024-01-01 10:00:00", "2024-03-02 02:00:00")])
-    refresh_star_batch(store, first, 0, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
-    refresh_star_batch(store, second, 1, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
+    refresh_star_batch(store, first, "a-0", usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
+    refresh_star_batch(store, second, "a-1", usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
     before = {t: sorted(store.read(t).collect()) for t in ("dim_foods", "dim_channels", "fact_mentions", "food_mart")}
-    refresh_star_batch(store, second, 1, usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
+    refresh_star_batch(store, second, "a-1", usda(spark, []), cal, VOCAB, "2026-08-02 02:00:00")
     after = {t: sorted(store.read(t).collect()) for t in before}
     assert after == before
     assert {r.food_name: r.video_mention_count for r in after["food_mart"]} == {"rice": 2, "banana": 1}
@@ -142,3 +142,41 @@ def test_page_stream_completes_the_ledger_after_a_stop_between_writes(spark, mon
     ingest_pages_stream(read_stream(spark, landing, day1.schema), store, VOCAB, checkpoint).awaitTermination()
     assert store.read(bronze.RAW).count() == 3
     assert sorted(r.video_id for r in store.read(bronze.LEDGER).collect()) == ["ledgered", "v1", "v2"]
+
+
+def test_a_new_checkpoint_on_an_old_store_loses_no_pages(spark):
+    landing, store = tempfile.mkdtemp(prefix="landing-"), TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.seed(bronze.RAW, raw(spark, []))
+    store.seed(bronze.LEDGER, ledger(spark, []))
+    for number, food in enumerate(("banana", "oatmeal")):
+        page = pages(spark, [{"response_id": number, "requested_at": ts("2026-08-01 02:00:00"), "body": page_body([
+            {"id": f"v{number}", "title": food, "published": "2026-07-31T10:00:00Z"}])}])
+        _land(page, landing, f"day{number}")
+        stream = read_stream(spark, landing, page.schema)
+        ingest_pages_stream(stream, store, VOCAB, f"{store.root}/_checkpoints/{number}").awaitTermination()
+    assert sorted(r.video_id for r in store.read(bronze.RAW).collect()) == ["v0", "v1"]
+    assert sorted(r.video_id for r in store.read(bronze.LEDGER).collect()) == ["v0", "v1"]
+
+
+def test_a_new_checkpoint_counts_afresh(spark):
+    landing, store = tempfile.mkdtemp(prefix="landing-"), TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = raw(spark, [_video("a", "rice", "2024-01-01 10:00:00", None)])
+    _land(rows, landing, "one")
+    for stream, table in ((reach.food_reach_stream, reach.REACH), (reach.daily_mentions_stream, reach.DAILY)):
+        stream(read_stream(spark, landing, rows.schema), store, VOCAB, f"{store.root}/_checkpoints/{table}").awaitTermination()
+    _land(raw(spark, [_video(f"b{i}", "rice", "2024-01-01 10:00:00", None) for i in range(4)]), landing, "two")
+    for stream, table in ((reach.food_reach_stream, reach.REACH), (reach.daily_mentions_stream, reach.DAILY)):
+        stream(read_stream(spark, landing, rows.schema), store, VOCAB, f"{store.root}/_checkpoints/{table}-new").awaitTermination()
+        assert [r.videos for r in store.read(table).collect()] == [5]
+
+
+def test_a_stop_during_the_streamed_bronze_write_loses_nothing(spark):
+    from mentionlens.streaming.star import STREAMED_BRONZE, refresh_star_batch
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    batch = raw(spark, [_video("a", "rice", "2024-01-01 10:00:00", None), _video("b", "banana", "2024-01-02 10:00:00", None)])
+    # What a stop leaves: part of the rows, and no success marker.
+    part = f"{store.root}/{STREAMED_BRONZE}/q-0/v00000001-stopped"
+    batch.where("video_id = 'a'").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(part)
+    refresh_star_batch(store, batch, "q-0", usda(spark, []), date_dimension(spark), VOCAB, "2026-08-02 02:00:00")
+    assert {r.food_name for r in store.read("food_mart").collect()} == {"rice", "banana"}

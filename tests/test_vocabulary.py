@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionlens.plans.inputs import SourceTables
+from mentionlens.functions.text import with_keyword_hits
 from mentionlens.vocabulary import Vocabulary
 from tests.builders import frame
 from tests.conftest import data_dir
@@ -29,11 +30,16 @@ def test_canonical_names_and_categories(spark):
                    ("energy gel", "sports_nutrition"), ("turkey", "other"), (None, "other")]
 
 
-def test_oversized_lexicon_is_refused(spark):
-    rows = [{"keyword": f"k{i}", "match_order": i, "canonical_name": f"k{i}", "is_macronutrient": False,
-             "is_sports_nutrition": False, "is_whole_food": False} for i in range(30)]
-    lexicon = frame(spark, "keyword string, match_order int, canonical_name string, is_macronutrient boolean, "
-                           "is_sports_nutrition boolean, is_whole_food boolean", rows)
-    with pytest.raises(ValueError):
-        Vocabulary.from_lexicon(lexicon, max_terms=10)
-    assert len(Vocabulary.from_lexicon(lexicon, max_terms=30).keywords) == 30
+@pytest.mark.parametrize("size", [30, 25_000])
+def test_lexicons_of_any_size_find_overlapping_terms(spark, size):
+    rows = [(f"k{i:05d}x", i, f"k{i:05d}x", False, False, False) for i in range(size - 2)]
+    rows += [("gel", size, "gel", False, False, False), ("bagel", size + 1, "bagel", False, False, False)]
+    lexicon = spark.createDataFrame(rows, "keyword string, match_order int, canonical_name string, is_macronutrient boolean, "
+                                          "is_sports_nutrition boolean, is_whole_food boolean")
+    keywords = Vocabulary.from_lexicon(lexicon).keywords
+    assert len(keywords) == size
+    texts = frame(spark, "t string", [{"t": t} for t in ("a bagel and k00007xy", "gel-k00007x", None, "")])
+    found = with_keyword_hits(texts, F.col("t"), "hits", keywords).select("hits").collect()
+    assert [r.hits for r in found] == [["k00007x", "gel", "bagel"], ["k00007x", "gel"], [], []]
+    whole = with_keyword_hits(texts, F.col("t"), "hits", keywords, whole_word=True).select("hits").collect()
+    assert [r.hits for r in whole] == [["bagel"], ["k00007x", "gel"], [], []]
