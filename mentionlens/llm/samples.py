@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_by_hash(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows for each value of ``label``, those whose ``key`` has the smallest hashes.
+def first_by_hash(rows: DataFrame, label: str, key: str, per_label: int | Column) -> DataFrame:
+    """At most ``per_label`` rows (which may depend on the label) for each value of ``label``, those whose ``key`` has the smallest hashes.
 
     Only rows whose hash is small enough for about twice that number are sorted, so a label that most rows
     have costs its task no more than others do.
@@ -20,7 +20,7 @@ def first_by_hash(rows: DataFrame, label: str, key: str, per_label: int) -> Data
     return near.withColumn("_place", order).where(F.col("_place") <= per_label).select(*rows.columns)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, doc_id: str = "doc_id",
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int | Column, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``text`` and ``label`` of at most ``per_label`` documents for each label, the same ones on every run.
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from mentionlens.llm.samples import labelled_sample
 
-#: Labelled documents of each class that the model is fitted on at most.
-SAMPLE = 4000
+#: Toxic and clean labelled documents that the model is fitted on at most. The surroundings of every word of
+#: the toxic ones are held in one task's memory; the clean ones only tell which words are harmless.
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 5000
 #: Lengths of word beginnings that may enter the lexicon.
 STEMS = range(4, 9)
 #: Words on either side that show whether a match is quoted.
@@ -189,7 +190,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
         yield pa.RecordBatch.from_arrays([pa.array([json.dumps(learn(texts[1], texts[0]))])], ["model"])
 
     known = labels.select(doc_id, (F.col(label) > 0).cast("int").alias(label))
-    sample = labelled_sample(docs, known, label, SAMPLE, doc_id, text)
+    sample = labelled_sample(docs, known, label, F.when(F.col("label") == 1, TOXIC_SAMPLE).otherwise(CLEAN_SAMPLE), doc_id, text)
     model = sample.repartition(1).mapInArrow(fit, "model string").first()
     return model["model"] if model else json.dumps(learn([], []))
 
