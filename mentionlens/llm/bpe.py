@@ -27,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Entries that a worker's cache holds at most.
-CACHE_ENTRIES = 1_200_000
+CACHE_ENTRIES = 900_000
 #: Unicode's White_Space characters, as a regex class body.
 BLANKS = r"\t-\r \x85\xa0  -     　"
 
