@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds the token ids of each text, and whether they decode to that very text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = docs.withColumn("token_ids", bpe.encode_text("text", path))
-    return encoded.withColumn("exact", bpe.decode_tokens("token_ids", path) == F.coalesce("text", F.lit("")))
+    made = bpe.round_trip(docs["text"], path)
+    return docs.select("*", made["ids"].alias("token_ids"), (made["decoded"] == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

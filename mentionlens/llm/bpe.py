@@ -197,15 +197,44 @@ def text_encoder(file: bytes) -> TextEncoder:
     return encoder
 
 
-@lru_cache(maxsize=2)
-def token_bytes(file: bytes) -> pa.Array:
+def bytes_by_id(table: MergeTable) -> pa.Array:
     """Bytes by token id; ids without a token, and one entry after the last, are empty."""
-    table = MergeTable(file)
     known = {i: t.encode("latin-1") for i, t in table.text.items()}
     known |= {i: t.encode() for t, i in table.special.items()}
     return pa.array([known.get(i, b"") for i in range(max(known) + 2)], pa.binary())
 
 
+@lru_cache(maxsize=2)
+def token_bytes(file: bytes) -> pa.Array:
+    return bytes_by_id(MergeTable(file))
+
+
+@lru_cache(maxsize=2)
+def encoder_and_bytes(file: bytes) -> tuple[TextEncoder, pa.Array]:
+    encoder = text_encoder(file)
+    return encoder, bytes_by_id(encoder.table)
+
+
+def encode_texts(texts: pa.Array, encoder: TextEncoder) -> pa.Array:
+    ids, ends = array("i"), [0]
+    for text in texts:
+        encoder.encode(text.as_py() or "", ids)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
+def decode_lists(lists: pa.Array, words: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+    ids = np.where((ids < 0) | (ids >= len(words)), len(words) - 1, ids)
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_pylist()
+    ends = pa.array(list(accumulate(sizes, initial=0)), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, words.take(pa.array(ids))), b"")
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.as_py().decode(errors="replace") for text in joined], pa.string())
+
+
 def read_tokenizer(path: str) -> bytes:
     """A tokenizer file's content; it travels to the workers with the function that uses it."""
     return Path(path).read_bytes()
@@ -220,15 +249,28 @@ def encode_text(text: Column | str, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, ids, ends = text_encoder(file), array("i"), [0]
-        for text in texts:
-            encoder.encode(text.as_py() or "", ids)
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return encode_texts(texts, text_encoder(file))
 
     return encode(text)
 
 
+def round_trip(text: Column | str, tokenizer_path: str) -> Column:
+    """Token ids of a text column, and the text that they decode to: a struct of ``ids`` and ``decoded``.
+
+    Gives what :func:`encode_text` and then :func:`decode_tokens` give. Those two run in separate Python
+    workers, each with its own tables and cache; this takes one worker for both.
+    """
+    file = read_tokenizer(tokenizer_path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, words = encoder_and_bytes(file)
+        ids = encode_texts(texts, encoder)
+        return pa.StructArray.from_arrays([ids, decode_lists(ids, words)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode_tokens(token_ids: Column | str, tokenizer_path: str) -> Column:
     """Text of a column of token ids, special tokens included.
 
@@ -238,15 +280,6 @@ def decode_tokens(token_ids: Column | str, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        words = token_bytes(file)
-        ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        ids = np.where((ids < 0) | (ids >= len(words)), len(words) - 1, ids)
-        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_pylist()
-        ends = pa.array(list(accumulate(sizes, initial=0)), pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(ends, words.take(pa.array(ids))), b"")
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.as_py().decode(errors="replace") for text in joined], pa.string())
+        return decode_lists(lists, token_bytes(file))
 
     return decode(token_ids)

@@ -26,9 +26,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes and decodes every document; digests of the ids and of the decoded text show both are exact."""
     path = tokenizer("byte_bpe_50k.json")
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = docs.select("doc_id", bpe.encode_text("text", path).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode_tokens("ids", path))
-    return decoded.select(
+    return docs.select("doc_id", bpe.round_trip("text", path).alias("made")).select("doc_id", "made.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

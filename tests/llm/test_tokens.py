@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mentionlens.llm.bpe import TextEncoder, decode_tokens, encode_text
+from mentionlens.llm.bpe import TextEncoder, decode_tokens, encode_text, round_trip
 from mentionlens.llm.token_counts import LengthEncoder, count_tokens
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -35,6 +35,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs):
         assert row.back == (row.text or "") and row.ids == "x"
 
 
+def test_one_worker_gives_the_same_ids_and_texts(docs):
+    for row in docs.select("text", round_trip("text", BYTES).alias("made")).select("text", "made.*").collect():
+        assert (row.ids, row.decoded) == (ids(BYTES, row.text), row.text or "")
+
+
 def test_counts_equal_the_library(docs):
     for row in count_tokens(docs, WORDS).collect():
         assert row.n_tokens == len(ids(WORDS, row.text))
