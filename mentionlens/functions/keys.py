@@ -67,13 +67,3 @@ def max_key(df: DataFrame, key_col: str) -> int:
     """Largest non-NULL key of a stored table, 0 if there is none (one scalar to the driver)."""
     value = df.agg(F.max(key_col)).first()[0]
     return int(value) if value is not None else 0
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it holds at most ``max_rows`` rows.
-
-    Meant for dimensions (stored or checkpointed, so the count is cheap).  Above
-    the bound the join stays a shuffle join, where AQE can still split skewed
-    partitions or switch to a broadcast from measured sizes.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

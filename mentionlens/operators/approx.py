@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from mentionlens.functions.dates import hours_between
 from mentionlens.functions.text import normalize_name
+from mentionlens.operators.staging import explode_terms
+from mentionlens.vocabulary import Vocabulary
 
 DISTINCT_RSD = 0.01           # HLL++ relative standard deviation; 5x below the 5% error budget
 QUANTILE_ACCURACY = 10_000    # rank error 1/10000, far inside a 0.01 quantile band
 
 
-def approx_food_reach(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy("food_name").agg(
+def approx_food_reach(stage: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Videos per food, from keyword lists as staged: the sketch ignores repeats, so none are removed first."""
+    named = explode_terms(stage).select("video_id", vocab.canonical(F.col("term")).alias("food_name"))
+    return named.groupBy("food_name").agg(
         F.approx_count_distinct("video_id", DISTINCT_RSD).cast("double").alias("videos_estimate"))
 
 

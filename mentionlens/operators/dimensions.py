@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.functions.keys import assign_surrogate_keys, broadcast_if_small, max_key
+from mentionlens.functions.keys import assign_surrogate_keys, max_key
 from mentionlens.functions.text import normalize_name
 from mentionlens.operators.nutrients import NUTRIENT_COLUMNS, nutrients_by_name
 from mentionlens.sources.tables import insert_if_absent, upsert_by_key
@@ -23,9 +23,6 @@ from mentionlens.vocabulary import Vocabulary
 
 FOOD_COLUMNS = ("food_key", "food_name", "food_name_normalized", "is_macronutrient",
                 "is_sports_nutrition", "is_whole_food", "usda_fdc_id", *NUTRIENT_COLUMNS)
-BROADCAST_KEYS = 2_000_000
-"""Largest set of new keys broadcast to pick their rows out of staging."""
-
 CHANNEL_COLUMNS = ("channel_key", "channel_title", "channel_title_normalized", "first_video_date",
                    "total_videos", "created_at", "updated_at")
 
@@ -114,7 +111,7 @@ def build_dim_channels(stage: DataFrame, run_ts: str | datetime,
         rows = channel_rows(stage)
         new_keys = insert_if_absent(existing, rows.select("channel_title_normalized").distinct(),
                                     "channel_title_normalized").checkpoint(eager=True)
-        new_rows = rows.join(broadcast_if_small(new_keys, BROADCAST_KEYS), "channel_title_normalized", "left_semi")
+        new_rows = rows.join(new_keys, "channel_title_normalized", "left_semi")
         stats = aggregate_channels(new_rows)
         start = max_key(existing, "channel_key")
     keyed = assign_surrogate_keys(stats, "channel_key", ["channel_title_normalized"], start_after=start)

@@ -1,12 +1,10 @@
 """The mention fact: one keyed row per video and food.
 
 Join plan: mentions and current video rows are both video-sized and meet in
-a shuffle join on video_id.  Foods and channels are broadcast when their row
-counts are under a bound (checked on the stored or checkpointed dimension),
-so a food or channel holding a large share of all mentions never becomes one
-oversized shuffle partition; above the bound they are shuffle joins, where
-AQE splits skewed partitions.  The calendar is a fixed-size table and is
-always broadcast.
+a shuffle join on video_id.  Foods and channels carry no hint: adaptive
+execution broadcasts them when their measured bytes are small, and else splits
+the partitions of a food or channel that holds a large share of all mentions.
+The calendar is a fixed-size table and is always broadcast.
 """
 
 from __future__ import annotations
@@ -16,14 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.functions.keys import broadcast_if_small
 from mentionlens.functions.text import normalize_name
 from mentionlens.operators.staging import current_video_rows
 from mentionlens.sources.tables import insert_if_absent
 
-BROADCAST_DIMENSION_ROWS = 2_000_000
-"""Largest dimension (rows) joined by broadcast; about 100-200 MB of keys and names."""
-
 FACT_COLUMNS = ("mention_key", "video_id", "date_key", "food_key", "channel_key", "video_title",
                 "published_at", "mention_count", "created_at")
 
@@ -47,11 +41,9 @@ def build_fact_mentions(mentions: DataFrame, stage: DataFrame, foods: DataFrame,
     current = current_video_rows(stage).select(
         "video_id", F.col("title_clean").alias("video_title"), "published_at",
         normalize_name(F.col("channel_title_clean")).alias("channel_title_normalized"))
-    food_keys = broadcast_if_small(foods.where(F.col("food_key").isNotNull())
-                                   .select(F.col("food_name_normalized").alias("food_name"), "food_key"),
-                                   BROADCAST_DIMENSION_ROWS)
-    channel_keys = broadcast_if_small(channels.select("channel_title_normalized", "channel_key"),
-                                      BROADCAST_DIMENSION_ROWS)
+    food_keys = foods.where(F.col("food_key").isNotNull()).select(
+        F.col("food_name_normalized").alias("food_name"), "food_key")
+    channel_keys = channels.select("channel_title_normalized", "channel_key")
     days = F.broadcast(calendar.select(F.col("full_date").alias("published_date"), "date_key"))
     resolved = (todo.join(current, "video_id")
                 .join(channel_keys, "channel_title_normalized")

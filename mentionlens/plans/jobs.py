@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mentionlens.operators import approx, audits, documents, ingest, marts, nutrients, quality, reports
 from mentionlens.operators.dimensions import build_dim_channels as _dim_channels
 from mentionlens.operators.dimensions import build_dim_foods as _dim_foods
+from mentionlens.operators.dimensions import channel_stats
 from mentionlens.operators.facts import fact_time_slice as _fact_slice
 from mentionlens.plans import bronze
 from mentionlens.plans.inputs import SourceTables
@@ -259,7 +260,7 @@ def fastest_growing_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_channels_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
-    return reports.new_channels_by_month(_dim_channels(t.stage, RUN_TS))
+    return reports.new_channels_by_month(channel_stats(t.stage))
 
 
 def monthly_food_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +314,8 @@ def load_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- approximate ----------------------------------------------------------------------------
 
 def approx_food_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_food_reach(SourceTables(spark, tables_dir).mentions)
+    t = SourceTables(spark, tables_dir)
+    return approx.approx_food_reach(t.stage, t.vocabulary)
 
 
 def approx_top_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +358,7 @@ def check_mention_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SourceTables(spark, tables_dir)
-    star = _star(t)
+    star = _star(t, _store(spark, "integrity"))
     return quality.check_star_integrity(star.fact, star.foods, star.channels, t.calendar_days, star.mart)
 
 

@@ -21,15 +21,12 @@ from mentionlens.operators.dimensions import (build_dim_channels, build_dim_food
                                               upsert_dim_foods)
 from mentionlens.operators.facts import build_fact_mentions
 from mentionlens.operators.marts import build_food_mart
-from mentionlens.functions.keys import broadcast_if_small
 from mentionlens.operators.staging import explode_terms, food_mentions, stage_videos
 from mentionlens.sources.tables import TableStore, insert_if_absent
 from mentionlens.vocabulary import Vocabulary
 
 FOODS, CHANNELS, FACT, MART = "dim_foods", "dim_channels", "fact_mentions", "food_mart"
 MENTIONS = "food_mentions"
-BROADCAST_VIDEO_IDS = 5_000_000
-"""Largest set of video ids broadcast to pick their bronze rows."""
 
 
 @dataclass
@@ -93,15 +90,13 @@ def load_star_increment(raw_videos: DataFrame, usda_foods: DataFrame, calendar:
     ``refresh_existing=True`` instead replaces both dimensions with a Type 1
     merge (stored keys and created_at kept, values recomputed).
 
-    Work is proportional to what is new, not to bronze: new food names come
-    from one exploded column, new channels are aggregated over their own rows
-    only, and fact rows are built only for videos without fact rows, whose
-    bronze rows are picked by a (size-checked) broadcast semi join.  Added rows
-    are checkpointed before they are appended to the table they were computed
-    against.
+    Key columns of bronze are scanned; text is read only for new work: new food
+    names come from one exploded column, new channels are aggregated over their
+    own rows only, and mentions and fact rows are built only for videos without
+    fact rows.  Added rows are checkpointed before they are appended to the
+    table they were computed against.
     """
     stage = stage_videos(raw_videos)
-    mentions = food_mentions(stage, vocab)
     names = explode_terms(stage.select("video_id", "extracted_foods")).select(
         vocab.canonical(F.col("term")).alias("food_name"))
     added_foods = build_dim_foods(names, usda_foods, vocab, existing=store.read(FOODS))
@@ -114,13 +109,15 @@ def load_star_increment(raw_videos: DataFrame, usda_foods: DataFrame, calendar:
         store.append(CHANNELS, added_channels)
     foods, channels = store.read(FOODS), store.read(CHANNELS)
     todo = videos_without_facts(stage, store.read(FACT)).checkpoint(eager=True)
-    rows = stage.join(broadcast_if_small(todo, BROADCAST_VIDEO_IDS), "video_id", "left_semi")
-    added_fact = build_fact_mentions(food_mentions(rows, vocab), rows, foods, channels, calendar,
-                                     run_ts).checkpoint(eager=True)
-    store.append(FACT, added_fact)
+    rows = stage.join(todo, "video_id", "left_semi")
+    mentions = food_mentions(rows, vocab).checkpoint(eager=True)
+    known = store.read(MENTIONS).select("video_id", "food_name")  # videos tried again have theirs already
+    store.append(MENTIONS, mentions.join(known, ["video_id", "food_name"], "left_anti").checkpoint(eager=True))
+    added_fact = build_fact_mentions(mentions, rows, foods, channels, calendar, run_ts).checkpoint(eager=True)
+    store.append(FACT, added_fact, sort_by="published_at")
     fact = store.read(FACT)
     store.replace(MART, build_food_mart(fact, foods, calendar))
-    star = Star(stage, mentions, foods, channels, fact, store.read(MART))
+    star = Star(stage, store.read(MENTIONS), foods, channels, fact, store.read(MART))
     return Increment(added_foods, added_channels, added_fact, star)
 
 

@@ -1,7 +1,9 @@
 """Landed search result pages: validation and flattening.
 
 Each landed page is one row whose ``body`` is the JSON text of a search
-response.  The body is parsed once with a narrow schema (only the fields the
+response.  The JSON reader ignores what follows the first value, so a body is
+read as the only element of a list inside a wrapper whose end must be reached:
+trailing text and joined objects then make it unparseable.  It is parsed once with a narrow schema (only the fields the
 loads use, so the JSON reader skips the rest).  Bodies that narrow parse marks
 as corrupt are re-read as VARIANT to tell a broken document from a valid object
 whose items do not fit the schema; that slower path only runs for those rows.
@@ -27,7 +29,8 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("snippet", T.StructType([T.StructField(n, T.StringType()) for n in _SNIPPET_FIELDS])),
 ])
 PAGE_SCHEMA = T.StructType([
-    T.StructField("items", T.ArrayType(ITEM_SCHEMA)),
+    T.StructField("bodies", T.ArrayType(T.StructType([T.StructField("items", T.ArrayType(ITEM_SCHEMA))]))),
+    T.StructField("end", T.BooleanType()),
     T.StructField("_corrupt", T.StringType()),
 ])
 
@@ -70,18 +73,23 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     Reasons, first that applies: bad_status, null_body, unparseable (not a
     JSON object), no_items (no items array).  An empty items array is usable.
     """
-    parsed = F.from_json("body", PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"end":true}'))
+    parsed = F.from_json(wrapped, PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                                                "allowSingleQuotes": "false"})
     staged = pages.withColumn("_page", parsed)
     corrupt = F.col("_page._corrupt").isNotNull()
-    variant = F.when(corrupt, F.try_parse_json(F.col("body")))
+    variant = F.when(corrupt, F.try_parse_json(wrapped))
     staged = staged.withColumn("_variant", variant)
-    is_object = F.when(
+    one_object = F.when(
         corrupt,
-        F.col("_variant").isNotNull() & F.try_variant_get(F.col("_variant"), "$", "map<string,variant>").isNotNull(),
-    ).otherwise(F.col("_page").isNotNull())
-    variant_items = F.try_variant_get(F.col("_variant"), "$.items", "array<variant>")
+        F.try_variant_get("_variant", "$.end", "boolean")
+        & (F.size(F.try_variant_get("_variant", "$.bodies", "array<variant>")) == 1)
+        & F.try_variant_get("_variant", "$.bodies[0]", "map<string,variant>").isNotNull(),
+    ).otherwise(F.col("_page.end") & (F.size("_page.bodies") == 1) & F.get("_page.bodies", F.lit(0)).isNotNull())
+    is_object = F.coalesce(one_object, F.lit(False))
+    variant_items = F.try_variant_get(F.col("_variant"), "$.bodies[0].items", "array<variant>")
     items = F.when(corrupt, F.transform(variant_items, _item_from_variant)).otherwise(
-        F.transform(F.col("_page.items"), _item_from_struct))
+        F.transform(F.get("_page.bodies", F.lit(0))["items"], _item_from_struct))
     reason = (F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("bad_status"))
               .when(F.col("body").isNull(), F.lit("null_body"))
               .when(~is_object, F.lit("unparseable"))

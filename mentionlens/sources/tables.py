@@ -99,7 +99,14 @@ class TableStore:
     # -- reads and writes -----------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The current version; rows older than an added column have NULL in it."""
+        path = self.path(name)
+        widened = [f"{path}/{s.getPath().getName()}" for s in self._fs.listStatus(self._Path(path))
+                   if s.getPath().getName().startswith("_columns-") and self._fs.exists(self._Path(s.getPath(), "_SUCCESS"))]
+        reader = self.spark.read
+        if widened:
+            reader = reader.schema(self.spark.read.parquet(max(widened)).schema)
+        return reader.parquet(path)
 
     def replace(self, name: str, df: DataFrame, sort_by: str | None = None,
                 range_partitions: int | None = None) -> str:
@@ -116,21 +123,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, sort_by: str | None = None) -> None:
         """Add ``df``'s rows to the current version (creating the table if needed).
 
-        New columns are allowed: old files read them as NULL through schema
-        merging, see ``read_merged``.
+        New columns are allowed: an empty Parquet dataset beside the version's files
+        then records the wider schema, which ``read`` applies.  ``sort_by`` lays the
+        added files out as ``replace`` does, in as few files as their size needs.
         """
         if not self.exists(name):
-            self.replace(name, df)
+            self.replace(name, df, sort_by)
             return
+        stored = self.read(name)
+        if set(df.columns) - set(stored.columns):
+            columns = stored.limit(0).unionByName(df.limit(0), allowMissingColumns=True)
+            columns.write.mode("append").parquet(f"{self.path(name)}/_columns-{len(columns.columns):06d}")
+        if sort_by is not None:
+            df = df.repartitionByRange(F.col(sort_by)).sortWithinPartitions(sort_by)
         df.write.mode("append").parquet(self.path(name))
 
-    def read_merged(self, name: str) -> DataFrame:
-        """Read with Parquet schema merging, for tables that gained columns."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
-
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
         """Write ``df`` as version number ``version`` unless a complete one already exists.
 

@@ -59,7 +59,7 @@ def refresh_star_batch(store: TableStore, batch: DataFrame, batch_name: str, usd
     added_fact = build_fact_mentions(mentions, stage, foods, channels, calendar, run_ts,
                                      existing=stored(FACT)).checkpoint(eager=True)
     had_mart = store.exists(MART)
-    store.append(FACT, added_fact)
+    store.append(FACT, added_fact, sort_by="published_at")
     if replayed or not had_mart:
         store.replace(MART, build_food_mart(store.read(FACT), foods, calendar))
     else:

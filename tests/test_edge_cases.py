@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+from mentionlens.sources.search_pages import classify_pages
 from mentionlens.operators.dimensions import build_dim_channels, build_dim_foods
 from mentionlens.operators.documents import document_term_mentions
 from mentionlens.operators.ingest import extract_new_videos, high_watermark, match_keywords
@@ -172,3 +173,15 @@ def test_only_string_video_ids_count(spark):
             '{"id":{}},{"id":{"videoId":"ok1"},"snippet":{"title":"rice","description":null}}]}')
     hits = parse_search_results(pages(spark, [{"body": body}])).collect()
     assert [(h.item_pos, h.video_id, h.description) for h in hits] == [(3, "ok1", "")]
+
+
+def test_only_a_single_json_object_is_a_usable_page(spark):
+    # Bodies made up for the test: what follows the first value must not be ignored.
+    bodies = {'{"items":[]}': None, ' {"items":[]}\n': None, '{"items":[]} trailing': "unparseable",
+              '{"items":[]}{"items":[]}': "unparseable", '{"items":[]},{"items":[]}': "unparseable",
+              '{"items":[]}] x': "unparseable", "{'items':[]}": "unparseable", "[]": "unparseable", "": "unparseable",
+              "null": "unparseable", "{}": "no_items", '{"items":5}': "no_items"}
+    rows = [(i, 0, 200, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "response_id long, query_pos int, http_status int, body string")
+    found = {r.body: r.reason for r in classify_pages(pages).collect()}
+    assert found == bodies

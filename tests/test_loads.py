@@ -168,7 +168,7 @@ def test_append_with_a_new_column_widens_the_table(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="widen-"))
     store.replace("raw_videos", raw(spark, [OLD]))
     store.append("raw_videos", raw(spark, [dict(OLD, video_id="x")]).withColumn("source_phrase", F.lit("backfill")))
-    rows = {r.video_id: r.source_phrase for r in store.read_merged("raw_videos").collect()}
+    rows = {r.video_id: r.source_phrase for r in store.read("raw_videos").collect()}
     assert rows == {"old1": None, "x": "backfill"}
 
 
