@@ -73,6 +73,7 @@ def merge_mart_metrics(previous: DataFrame, added_fact: DataFrame, calendar: Dat
 
 
 def ranked_report(mart: DataFrame) -> DataFrame:
+    """The whole mart, the most mentioned food first."""
     return mart.orderBy("mention_rank")
 
 
@@ -104,3 +105,5 @@ TOP_FOODS_SQL = """
 SELECT mention_rank, food_name, video_mention_count, usda_protein_g, usda_calories
 FROM food_mart WHERE mention_rank <= 5
 """
+
+RANKED_REPORT_SQL = "SELECT * FROM food_mart ORDER BY mention_rank"

@@ -219,6 +219,11 @@ def top_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.top_foods(_star(SourceTables(spark, tables_dir)).mart)
 
 
+def ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every food of the mart, the most mentioned first (nothing stored)."""
+    return marts.ranked_report(_star(SourceTables(spark, tables_dir)).mart)
+
+
 def macronutrient_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.macronutrient_mentions(_star(SourceTables(spark, tables_dir)).mart)
 

@@ -7,7 +7,7 @@ from mentionlens.sources.search_pages import classify_pages
 from mentionlens.operators.dimensions import build_dim_channels, build_dim_foods
 from mentionlens.operators.documents import document_term_mentions
 from mentionlens.operators.ingest import extract_new_videos, high_watermark, match_keywords
-from mentionlens.operators.marts import rank_foods
+from mentionlens.operators.marts import rank_foods, ranked_report
 from mentionlens.operators.nutrients import nutrients_by_name
 from mentionlens.operators.quality import check_mention_values
 from mentionlens.operators.staging import food_mentions, stage_videos
@@ -185,3 +185,8 @@ def test_only_a_single_json_object_is_a_usable_page(spark):
     pages = spark.createDataFrame(rows, "response_id long, query_pos int, http_status int, body string")
     found = {r.body: r.reason for r in classify_pages(pages).collect()}
     assert found == bodies
+
+
+def test_ranked_report_lists_every_food_in_rank_order(spark):
+    mart = spark.createDataFrame([("egg", 3), ("rice", 1), ("milk", 2)], "food_name string, mention_rank int")
+    assert [r.food_name for r in ranked_report(mart).collect()] == ["rice", "milk", "egg"]
