@@ -95,7 +95,7 @@ ORACLE_SQL: dict[str, str] = {
     "build_food_mart": with_views("SELECT * FROM food_mart"),
     "fact_time_slice": with_views(facts.FACT_TIME_SLICE_SQL),
     "top_foods": with_views(marts.TOP_FOODS_SQL),
-    "ranked_report": with_views("SELECT * FROM food_mart"),
+    "ranked_report": with_views(marts.RANKED_REPORT_SQL),
     "macronutrient_mentions": with_views(reports.MACRONUTRIENT_MENTIONS_SQL),
     "top_actual_foods": with_views(reports.TOP_ACTUAL_FOODS_SQL),
     "overlooked_foods": with_views(reports.OVERLOOKED_FOODS_SQL),
