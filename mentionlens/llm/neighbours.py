@@ -30,6 +30,8 @@ TABLES = 2
 CHANCE = 0.8
 #: Rows compared at once; also the mean size aimed at for buckets.
 BLOCK = 2048
+#: Products computed at once in full precision.
+PAIRS = 32_768
 #: Bucket width in standard deviations of a projection.
 WIDTH = 3.0
 #: Buckets less likely than this to hold a neighbour are never listed.
@@ -99,15 +101,27 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
-    """The ``k`` rows of a block with the largest products for each query, best first, but for itself."""
+    """The ``k`` rows of a block with the largest products for each query, best first, but for itself.
+
+    Equal products go by smaller id, however many there are. Places without a row have the score -inf.
+    """
+    k = min(k, len(ids))
     products = queries @ rows.T
     products[query_ids[:, None] == ids] = -inf
-    some = min(k + 4, len(ids))  # a margin, as products are rounded differently for each block
-    top = np.argpartition(-products, some - 1, axis=1)[:, :some]
-    exact = (queries[:, None] * rows[top]).sum(-1)
-    exact[ids[top] == query_ids[:, None]] = -inf
-    order = np.lexsort((ids[top], -exact), axis=1)[:, :k]
-    return np.take_along_axis(exact, order, 1), np.take_along_axis(ids[top], order, 1)
+    edge = np.partition(products, len(ids) - k, axis=1)[:, len(ids) - k]
+    # Products are rounded differently for each block, by less than this.
+    lengths = np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max()
+    least = edge - 4 * rows.shape[1] * np.finfo(float).eps * lengths
+    at, row = np.nonzero((products >= least[:, None]) & (products > -inf))
+    exact = np.empty(len(at))
+    for i in range(0, len(at), PAIRS):
+        exact[i : i + PAIRS] = (queries[at[i : i + PAIRS]] * rows[row[i : i + PAIRS]]).sum(-1)
+    order = np.lexsort((ids[row], -exact, at))
+    place = np.arange(len(at)) - np.searchsorted(at, at)
+    order, at, place = order[place < k], at[place < k], place[place < k]
+    scores, found = np.full((len(queries), k), -inf), np.zeros((len(queries), k), ids.dtype)
+    scores[at, place], found[at, place] = exact[order], ids[row[order]]
+    return scores, found
 
 
 def fit(rows: DataFrame, n: int, k: int) -> Hashes:

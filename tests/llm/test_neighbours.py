@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from mentionlens.llm.neighbours import nearest_vectors
+from mentionlens.llm.neighbours import best, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -38,3 +38,14 @@ def test_odd_vectors_take_no_part(spark):
     found = nearest_vectors(data, F.lit(True), k=20).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id) for r in found] == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
     assert nearest_vectors(data.where("vec_id = 3"), F.lit(True)).count() == 0
+
+
+def test_ties_at_the_edge_go_to_the_smallest_ids():
+    random = np.random.default_rng(3)
+    query = np.eye(1, 8)
+    rows = np.concatenate((np.outer(np.arange(2, 12), query), np.repeat(query, 21, 0), np.outer(np.linspace(-1, 0.9, 400), query)))
+    for _ in range(20):
+        ids = random.permutation(len(rows))
+        scores, found = best(query, np.array([-1]), rows, ids, 20)
+        expected = [*ids[9::-1], *sorted(ids[10:31])[:10]]
+        assert found[0].tolist() == expected and scores[0].tolist() == [*range(11, 1, -1), *[1] * 10]
