@@ -38,6 +38,9 @@ WIDTH = 3.0
 UNLIKELY = 1e-6
 #: Rows whose own neighbours are searched in full to learn how near neighbours are.
 PROBED_ROWS = 64
+#: Part of them that may have farther neighbours than searches allow for. It is low, as rows that have close
+#: copies would otherwise hide how far scattered ones have to look.
+FARTHER = 0.05
 
 
 @dataclass
@@ -127,7 +130,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
 def fit(rows: DataFrame, n: int, k: int) -> Hashes:
     """Draws the projections, measures how near neighbours are, and counts the rows of every bucket."""
     longest = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") ** 2)))).first()[0]
-    some = rows.limit(PROBED_ROWS).collect()
+    some = rows.orderBy(F.xxhash64("id"), "id").limit(PROBED_ROWS).collect()
     probes, probe_ids = np.array([r.vector for r in some], np.float64), np.array([r.id for r in some])
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +147,7 @@ def fit(rows: DataFrame, n: int, k: int) -> Hashes:
     random = np.random.default_rng(7)
     functions = min(14, max(1, round(log2(max(2, n / BLOCK)))))
     hashes = Hashes(random.standard_normal((TABLES, probes.shape[1] + 1, functions)),
-                    random.random((TABLES, functions)) * WIDTH, longest, float(np.clip(np.median(near or [0]), 0, 0.99)))
+                    random.random((TABLES, functions)) * WIDTH, longest, float(np.clip(np.quantile(near or [0], FARTHER), 0, 0.99)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

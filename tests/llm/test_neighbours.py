@@ -49,3 +49,19 @@ def test_ties_at_the_edge_go_to_the_smallest_ids():
         scores, found = best(query, np.array([-1]), rows, ids, 20)
         expected = [*ids[9::-1], *sorted(ids[10:31])[:10]]
         assert found[0].tolist() == expected and scores[0].tolist() == [*range(11, 1, -1), *[1] * 10]
+
+
+def test_recall_of_scattered_vectors_among_tight_clusters(spark):
+    random = np.random.default_rng(11)
+    centres = random.standard_normal((80, 24)) - 6 * np.eye(1, 24)
+    close = np.repeat(centres, 100, 0) + 0.01 * random.standard_normal((8000, 24))
+    vectors = np.concatenate((close, random.standard_normal((4000, 24))))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    found = {}
+    for row in nearest_vectors(data, F.col("vec_id").between(8000, 8199), k=10).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    products = vectors[8000:8200].astype(np.float64) @ vectors.astype(np.float64).T
+    products[np.arange(200), np.arange(8000, 8200)] = -np.inf
+    nearest = np.argsort(-products, axis=1)[:, :10]
+    assert np.mean([len(found.get(8000 + i, set()) & set(row)) / 10 for i, row in enumerate(nearest.tolist())]) >= 0.93
