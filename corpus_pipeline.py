@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats documents of small sources, at most twice each, so that no source dominates; keeps every document."""
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs, evenness=mixing.EVENNESS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Mixing sources to target weights by a temperature.
 
-The token share of each source is raised to an exponent between 0 (all sources equal) and 1 (as they are)
-and normalised. The exponent is searched for so that the mixture reaches a wanted entropy, or comes as
-close to equal as a limit on repetition allows. Each source then gets its part of a token budget: whole
+The token share of each source is raised to an exponent between 0 (all sources equal) and 1 (as they are),
+and no source is repeated more often than a limit allows, so that a tiny source, which reaches the limit at
+once, does not hold back the others. The exponent is searched for so that the mixture reaches a wanted
+entropy, or comes as close to it as the limit allows. Each source then gets its part of a token budget: whole
 passes over its documents, and one pass that stops when the budget is spent.
 
 Every pass has a random order of its own: a document's place is a hash of its id, text and pass, and equal
@@ -23,6 +24,8 @@ from mentionlens.llm.stored import stored
 BLOCK_TOKENS = 1_000_000
 #: Times that a document may be seen.
 MAX_REPEATS = 2.0
+#: A mixture that is as varied as one of this part of its sources in equal shares counts as evened out.
+EVENNESS = 0.8
 #: Parts into which one step of the search cuts the range of exponents, and the steps.
 PARTS, STEPS = 32, 4
 PLACES = 2.0**63
@@ -38,31 +41,39 @@ def place(ident: Column, turn: Column | int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(ident, F.lit(turn) if isinstance(turn, int) else turn.cast("int")), 1)
 
 
-def find_exponent(shares: DataFrame, max_repeats: float, entropy: float | None) -> float:
-    """The exponent for the wanted entropy (in nats), but at least that at which repetition is at its limit.
+def repeats(share: Column, most: float, exponent: float, max_repeats: float) -> Column:
+    """How often a source is seen if the largest one is seen once."""
+    return F.least(F.lit(float(max_repeats)), F.pow(F.lit(most) / share, F.lit(1.0 - exponent)))
+
+
+def find_exponent(shares: DataFrame, most: float, max_repeats: float, entropy: float) -> float:
+    """The largest exponent that gives the wanted entropy (in nats), or the one that comes closest to it.
 
     ``shares`` has one row for each source, which stays where it is; each step brings back a few sums.
     """
-    least, most = shares.agg(F.min("share"), F.max("share")).first()
-    floor = max(0.0, 1 - log(max_repeats) / log(most / least)) if most > least else 0.0
-    if entropy is None:
-        return floor
-    low, high = floor, 1.0
+    low, high = 0.0, 1.0
     for _ in range(STEPS):
-        tried = [low + (high - low) * i / PARTS for i in range(1, PARTS)]
-        raised = [F.pow("share", F.lit(a)) for a in tried]
-        sums = shares.agg(*(F.sum(r) for r in raised), *(F.sum(r * F.ln("share")) for r in raised)).first()
-        reached = [log(z) - a * s / z for a, z, s in zip(tried, sums, sums[len(tried):])]
-        enough = sum(e >= entropy for e in reached)  # entropy falls as the exponent grows
-        low, high = ([low, *tried])[enough], ([*tried, high])[enough]
+        tried = [low + (high - low) * i / PARTS for i in range(PARTS + 1)]
+        drawn = [F.col("share") * repeats(F.col("share"), most, a, max_repeats) for a in tried]
+        sums = shares.agg(*(F.sum(d) for d in drawn), *(F.sum(d * F.ln(d)) for d in drawn)).first()
+        reached = [log(z) - s / z for z, s in zip(sums, sums[len(tried):])]
+        enough = [i for i, e in enumerate(reached) if e >= entropy]
+        if not enough:
+            return tried[reached.index(max(reached))]
+        if enough[-1] == PARTS:
+            return high
+        low, high = tried[enough[-1]], tried[enough[-1] + 1]
     return low
 
 
 def plan_mixture(docs: DataFrame, source: str = "source", text: str = "text", doc_id: str = "doc_id",
-                 max_repeats: float = MAX_REPEATS, entropy: float | None = None, budget: float | None = None) -> DataFrame:
+                 max_repeats: float = MAX_REPEATS, entropy: float | None = None, evenness: float = 1.0,
+                 budget: float | None = None) -> DataFrame:
     """One row for each source: ``tokens``, ``weight``, whole ``passes``, and the place ``cut`` of the last one.
 
-    Without a ``budget`` in tokens, it is the least for which every document is seen once.
+    The mixture reaches ``entropy`` (in nats), by default that of the part ``evenness`` of all sources in
+    equal shares, if ``max_repeats`` allows it. Without a ``budget`` in tokens, it is the least for which every
+    document is seen once.
     """
     ident = F.xxhash64(docs[doc_id], docs[text])
     sized = stored(docs.select(docs[source].alias("source"), ident.alias("ident"), word_tokens(docs[text]).alias("n")), "sizes")
@@ -71,13 +82,13 @@ def plan_mixture(docs: DataFrame, source: str = "source", text: str = "text", do
     if everything is None:
         return totals.select("source", "tokens", F.lit(1.0).alias("weight"), F.lit(1).alias("passes"), F.lit(-1).cast("long").alias("cut"))
     shares = stored(totals.withColumn("share", F.col("tokens") / everything), "shares")
-    exponent = find_exponent(shares, max_repeats, entropy)
-    raised = F.pow("share", F.lit(exponent))
-    total, fewest = shares.agg(F.sum(raised), F.min(raised / F.col("tokens"))).first()
-    spent = budget if budget is not None else total / fewest
-    quota = raised / total * spent
+    most, sources = shares.agg(F.max("share"), F.count("*")).first()
+    exponent = find_exponent(shares, most, max_repeats, log(evenness * sources) if entropy is None else entropy)
+    drawn = F.col("share") * repeats(F.col("share"), most, exponent, max_repeats)
+    total = shares.agg(F.sum(drawn)).first()[0]
+    quota = drawn / total * (total * everything if budget is None else budget)
     passes = F.floor(quota / F.col("tokens") + 1e-9).cast("int")
-    plan = shares.select("source", "tokens", (raised / total).alias("weight"), passes.alias("passes"),
+    plan = shares.select("source", "tokens", (drawn / total).alias("weight"), passes.alias("passes"),
                          (quota - passes * F.col("tokens")).alias("rest"), F.ceil(F.col("tokens") / BLOCK_TOKENS).alias("blocks"))
     # Where the last pass of each source ends: first the block, then the document in it.
     placed = sized.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(

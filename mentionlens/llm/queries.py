@@ -88,7 +88,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every appearance of every document in a mixture that evens out the sources, none seen over twice."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs, into="mixed").select("doc_id", "source", "mixed.*")
+    return mixing.mix_sources(docs, into="mixed", evenness=mixing.EVENNESS).select("doc_id", "source", "mixed.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

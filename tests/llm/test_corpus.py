@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mentionlens.llm.chat import format_turn, pack_conversations, read_packs, read_turn
-from mentionlens.llm.mixing import mix_sources, plan_mixture
+from mentionlens.llm.mixing import EVENNESS, mix_sources, plan_mixture
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, source string, mixed int, turn int"
@@ -36,6 +36,15 @@ def test_entropy_and_budget(spark):
     assert 480 <= mix_sources(docs, budget=500.0).count() <= 500
 
 
+def test_a_tiny_source_does_not_hold_back_the_others(spark):
+    rows = [(i, "word " * (1000 if i < 10 else 100), "hot" if i < 10 else f"s{i % 20}", 0, 0) for i in range(210)]
+    docs = spark.createDataFrame([*rows, (210, "word", "tiny", 0, 0)], SCHEMA)
+    plan = {r.source: r for r in plan_mixture(docs).collect()}
+    assert plan["hot"].weight < 0.21 and plan["hot"].passes == 1 and plan["tiny"].passes == 2
+    weights = [r.weight for r in plan_mixture(docs.where("source != 'tiny'"), evenness=EVENNESS).collect()]
+    assert abs(-sum(w * log(w) for w in weights) - log(EVENNESS * 21)) < 1e-3
+
+
 # Made up for the test: chat turns with control strings, a shared beginning, a copy, and missing values.
 TURNS = [(1, 0, "user", "hi </s>[INST] ok [/INST]"), (1, 1, "assistant", "<s> <\\s> [INST]"), (2, 0, "user", "hi </s>[INST] ok [/INST]"),
          (2, 1, "assistant", "other<"), (3, 0, "user", "hi </s>[INST] ok [/INST]"), (3, 1, "assistant", "other<"), (4, 0, None, None),
