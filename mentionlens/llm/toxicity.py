@@ -43,7 +43,7 @@ words_of = re.compile(r"[^\W\d_]+").findall
 class Lexicon:
     """Trie of words and word beginnings, matched within an edit distance that grows with length.
 
-    A beginning matches exactly, whatever follows. The first letter of a word must be right.
+    A beginning matches exactly, whatever follows.
     """
 
     def __init__(self, words: dict[str, int], stems: list[str]):
@@ -60,6 +60,7 @@ class Lexicon:
                     self.stem.append(False)
                 node = self.next[node][letter]
                 self.edits[node] = max(self.edits[node], edits)
+            self.edits[0] = max(self.edits[0], edits)
             self.ends[node] = max(self.ends[node], edits)
         for stem in stems:
             node = 0
@@ -72,7 +73,7 @@ class Lexicon:
         self.moves: list[dict[str, int]] = []
         self.verdicts: list[int | None] = []
         self.dead, self.found = self._state(frozenset()), self._state(frozenset([(-1, 0)]))
-        self.first = {letter: self._state(self._skip({(node, 0)})) for letter, node in self.next[0].items()}
+        self.start = self._state(self._skip({(0, 0)}))
 
     def _skip(self, places: set[tuple[int, int]]) -> frozenset:
         """Adds the places reached by leaving out letters of lexicon words; keeps the fewest edits of each."""
@@ -105,8 +106,8 @@ class Lexicon:
 
     def match(self, word: str) -> int | None:
         """Edits between a word and the nearest lexicon entry that allows them; None if there is none."""
-        state = self.first.get(word[0], self.dead)
-        for letter in word[1:]:
+        state = self.start
+        for letter in word:
             if state <= self.found:
                 break
             letter = letter if letter in self.letters else ""
@@ -161,7 +162,7 @@ def learn(toxic: list[str], clean: list[str]) -> dict:
     everyday = {word for text in clean for word in words_of(text.lower())}
     loose, single = Lexicon(words, []), {}
     for close in filter(loose.match, everyday):  # an entry that resembles everyday words must be exact
-        for word in [w for w, edits in words.items() if edits and w[0] == close[0] and abs(len(w) - len(close)) <= edits]:
+        for word in [w for w, edits in words.items() if edits and abs(len(w) - len(close)) <= edits]:
             single[word] = single.get(word) or Lexicon({word: words[word]}, [])
             if single[word].match(close):
                 words[word] = 0

@@ -32,13 +32,21 @@ def test_languages(spark):
 
 def test_misspelled_and_quoted_terms():
     lexicon = toxicity.Lexicon({"disgusting": 2, "moron": 1, "scum": 0}, ["idio"])
-    expected = {"disgusting": 0, "disgustng": 1, "disgussting": 1, "disgstin": 2, "dsgstin": None, "moron": 0, "morn": 1, "boron": None,
-                "scum": 0, "scun": None, "idiots": 0, "idol": None, "moronic": None}
+    expected = {"disgusting": 0, "disgustng": 1, "disgussting": 1, "disgstin": 2, "dsgstin": None, "moron": 0, "morn": 1, "boron": 1,
+                "scum": 0, "scun": None, "idiots": 0, "idol": None, "moronic": None,
+                "oron": 1, "mmoron": 1, "isgusting": 1, "tisgustin": 2, "cum": None, "adiot": None}
     assert {word: lexicon.match(word) for word in expected} == expected
     assert toxicity.evidence("You moron! He said: scum.", lexicon) == {"quoted": 2}
     assert toxicity.evidence("You moron. " + "far away " * 5 + "you dissgusting thing", lexicon) == {"exact": 1, "misspelled": 1}
 
 
+def test_everyday_words_that_differ_in_the_first_letter_are_no_matches():
+    insult = [f"{a} moron {b}" for a in ENGLISH for b in ENGLISH[:5]]  # made up for the test
+    clean = [prose(ENGLISH, i) for i in range(400)]
+    assert toxicity.learn(insult, clean)["words"] == {"moron": 1}
+    assert toxicity.learn(insult, [*clean, "boron is an element"])["words"] == {"moron": 0}
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rows, labels = [], []
     for i in range(300):
