@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import bpe, exact_dedup, language, mixing, neighbours, quality, simhash, token_counts, toxicity
+from mentionlens.llm import bpe, exact_dedup, language, mixing, neighbours, quality, ranked_bpe, simhash, token_counts, toxicity
 from mentionlens.llm.stored import stored
 
 #: A document over so many tokens does not fit a training window.
@@ -32,6 +32,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def ranked_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes and decodes every document by a file of ranked tokens; digests show that both are exact."""
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", ranked_bpe.round_trip("text", path).alias("made")).select("doc_id", "made.*").select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens and bytes of every document, and whether it exceeds a training window."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
