@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import bpe, exact_dedup, language, mixing, neighbours, quality, ranked_bpe, simhash, token_counts, toxicity
+from mentionlens.llm import (alignment, bpe, exact_dedup, language, mixing, neighbours, quality, ranked_bpe, simhash,
+                             token_counts, toxicity)
 from mentionlens.llm.stored import stored
 
 #: A document over so many tokens does not fit a training window.
@@ -41,6 +42,15 @@ def ranked_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how usual their token pairs are."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    body = alignment.align_documents(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"),
+                                     groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return body.select("doc_id", *[f"aligned.{name}" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")],
+                       F.col("aligned.groups").alias("groups_sha256"))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens and bytes of every document, and whether it exceeds a training window."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
