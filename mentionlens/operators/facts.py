@@ -57,6 +57,21 @@ def build_fact_mentions(mentions: DataFrame, stage: DataFrame, foods: DataFrame,
     )
 
 
+def dated_mentions(mentions: DataFrame, stage: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What the fact holds, by name instead of by key: one row per video and food.
+
+    Columns: video_id, food_name, channel_title_normalized (of the video's current row), full_date and year.
+    Reports that store nothing read this; they need no surrogate keys and no dimensions.
+    """
+    channels = current_video_rows(stage).where(F.col("channel_title_clean").isNotNull()).select(
+        "video_id", normalize_name(F.col("channel_title_clean")).alias("channel_title_normalized"))
+    days = F.broadcast(calendar.select("full_date", F.year("full_date").alias("year")))
+    named = mentions.where(F.col("food_name") == normalize_name(F.col("food_name"))).select(
+        "video_id", "food_name", F.col("published_date").alias("full_date"))
+    return named.join(channels, "video_id").join(days, "full_date").select(
+        "video_id", "food_name", "channel_title_normalized", "full_date", "year")
+
+
 def fact_time_slice(fact: DataFrame, start: str, end: str) -> DataFrame:
     """Fact rows with start <= published_at < end (a literal range, pushed to the Parquet scan)."""
     ts = F.col("published_at")

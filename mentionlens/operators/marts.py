@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionlens.operators.dimensions import enrich_nutrients
+from mentionlens.operators.nutrients import NUTRIENT_COLUMNS
+from mentionlens.vocabulary import Vocabulary
+
 MART_COLUMNS = ("food_key", "food_name", "food_name_normalized", "is_macronutrient",
                 "is_sports_nutrition", "is_whole_food", "video_mention_count", "total_mentions",
                 "first_mentioned", "last_mentioned", "days_active", "usda_protein_g", "usda_carbs_g",
@@ -51,6 +55,19 @@ def mart_from_metrics(metrics: DataFrame, foods: DataFrame) -> DataFrame:
     return rank_foods(shaped).select(*MART_COLUMNS)
 
 
+def mart_by_name(dated: DataFrame, usda_foods: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The mart without food keys, straight from dated mentions: one shuffled row per food and task."""
+    metrics = dated.groupBy("food_name").agg(
+        F.count(F.lit(1)).alias("video_mention_count"), F.count(F.lit(1)).alias("total_mentions"),
+        F.min("full_date").alias("first_mentioned"), F.max("full_date").alias("last_mentioned"))
+    flags = vocab.flags(F.col("food_name"))
+    foods = enrich_nutrients(metrics.select("*", F.col("food_name").alias("food_name_normalized"),
+                                            *[flag.alias(name) for name, flag in flags.items()]), usda_foods)
+    shaped = foods.withColumn("days_active", F.datediff("last_mentioned", "first_mentioned")).withColumnsRenamed(
+        {name: f"usda_{name}" for name in NUTRIENT_COLUMNS})
+    return rank_foods(shaped).select(*[name for name in MART_COLUMNS if name != "food_key"])
+
+
 def build_food_mart(fact: DataFrame, foods: DataFrame, calendar: DataFrame) -> DataFrame:
     """One ranked row per food with a fact row.  Readers order by mention_rank."""
     return mart_from_metrics(food_metrics(fact, calendar), foods)

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionlens.operators.facts import dated_mentions
+from mentionlens.operators.marts import mart_by_name
 from mentionlens.operators.staging import food_mentions, stage_videos
 from mentionlens.schemas import SOURCE_SCHEMAS
 from mentionlens.sources.tables import read_source
@@ -63,3 +65,12 @@ class SourceTables:
     @cached_property
     def mentions(self) -> DataFrame:
         return food_mentions(self.stage, self.vocabulary)
+
+    @cached_property
+    def dated_mentions(self) -> DataFrame:
+        return dated_mentions(self.mentions, self.stage, self.calendar_days)
+
+    @cached_property
+    def mart(self) -> DataFrame:
+        """The ranked foods without keys, for reports that store nothing."""
+        return mart_by_name(self.dated_mentions, self.usda_foods, self.vocabulary)

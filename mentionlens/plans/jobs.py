@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionlens.operators import approx, audits, documents, ingest, marts, nutrients, quality, reports
+from mentionlens.operators import approx, audits, cube, documents, gaps, history, ingest, marts, nutrients, quality, reports, sketches
 from mentionlens.operators.dimensions import build_dim_channels as _dim_channels
 from mentionlens.operators.dimensions import build_dim_foods as _dim_foods
 from mentionlens.operators.dimensions import channel_stats
 from mentionlens.operators.facts import fact_time_slice as _fact_slice
-from mentionlens.plans import bronze
+from mentionlens.plans import bronze, replay
 from mentionlens.plans.inputs import SourceTables
 from mentionlens.plans.star import FACT, Star, build_star
 from mentionlens.session import RUN_TS, new_run_folder
@@ -216,28 +216,66 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best-ranked foods with reach, protein and calories (nothing stored)."""
-    return marts.top_foods(_star(SourceTables(spark, tables_dir)).mart)
+    return marts.top_foods(SourceTables(spark, tables_dir).mart)
 
 
 def ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every food of the mart, the most mentioned first (nothing stored)."""
-    return marts.ranked_report(_star(SourceTables(spark, tables_dir)).mart)
+    """Every food of the stored mart, the most mentioned first."""
+    return marts.ranked_report(_star(SourceTables(spark, tables_dir), _store(spark, "ranked-report")).mart)
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct videos and channels per year, food and channel, with every subtotal."""
+    return cube.dashboard_cube(SourceTables(spark, tables_dir).dated_mentions)
+
+
+def build_channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each channel had after a load day, written and read back."""
+    store = _store(spark, "channel-history")
+    store.replace("channel_history", history.channel_history(SourceTables(spark, tables_dir).stage))
+    return store.read("channel_history")
+
+
+def vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more common each word is in videos without a keyword than in tagged ones."""
+    t = SourceTables(spark, tables_dir)
+    return gaps.vocabulary_gaps(t.search_responses, t.vocabulary)
+
+
+def food_nutrient_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean nutrients of all records whose description names a food."""
+    t = SourceTables(spark, tables_dir)
+    return nutrients.food_nutrient_profiles(t.usda_foods, t.vocabulary)
+
+
+def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild bronze and ledger by repeating every past daily load; one summary row per run."""
+    t = SourceTables(spark, tables_dir)
+    return replay.replay_daily_runs(_store(spark, "replay"), t.search_responses, t.vocabulary)
+
+
+def rolling_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated reach of foods in the year up to each month's end, read from stored daily sketches alone."""
+    t = SourceTables(spark, tables_dir)
+    store = _store(spark, "reach-sketches")
+    store.replace("daily_reach", sketches.daily_sketches(t.dated_mentions))
+    return sketches.reach_between(store.read("daily_reach"), sketches.trailing_years(t.calendar_days))
 
 
 def macronutrient_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.macronutrient_mentions(_star(SourceTables(spark, tables_dir)).mart)
+    return reports.macronutrient_mentions(SourceTables(spark, tables_dir).mart)
 
 
 def top_actual_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_actual_foods(_star(SourceTables(spark, tables_dir)).mart)
+    return reports.top_actual_foods(SourceTables(spark, tables_dir).mart)
 
 
 def overlooked_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overlooked_foods(_star(SourceTables(spark, tables_dir)).mart)
+    return reports.overlooked_foods(SourceTables(spark, tables_dir).mart)
 
 
 def protein_vs_carbs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.protein_vs_carbs(_star(SourceTables(spark, tables_dir)).mart)
+    return reports.protein_vs_carbs(SourceTables(spark, tables_dir).mart)
 
 
 def foods_without_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from mentionlens.operators import audits, dimensions, documents, facts, ingest, marts, nutrients, quality
+from mentionlens.operators import audits, cube, dimensions, documents, facts, gaps, history, ingest, marts, nutrients, quality
 from mentionlens.operators import reports, staging
 from mentionlens.plans import bronze
 from mentionlens.sources import search_pages
@@ -96,6 +96,10 @@ ORACLE_SQL: dict[str, str] = {
     "fact_time_slice": with_views(facts.FACT_TIME_SLICE_SQL),
     "top_foods": with_views(marts.TOP_FOODS_SQL),
     "ranked_report": with_views(marts.RANKED_REPORT_SQL),
+    "dashboard_cube": with_views(cube.DASHBOARD_CUBE_SQL),
+    "build_channel_history": with_views(history.CHANNEL_HISTORY_SQL),
+    "vocabulary_gaps": with_views(gaps.VOCABULARY_GAPS_SQL),
+    "food_nutrient_profiles": with_views(nutrients.FOOD_NUTRIENT_PROFILES_SQL),
     "macronutrient_mentions": with_views(reports.MACRONUTRIENT_MENTIONS_SQL),
     "top_actual_foods": with_views(reports.TOP_ACTUAL_FOODS_SQL),
     "overlooked_foods": with_views(reports.OVERLOOKED_FOODS_SQL),

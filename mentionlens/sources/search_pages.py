@@ -54,12 +54,11 @@ def _item_from_struct(e: Column) -> Column:
 
 def _item_from_variant(e: Column) -> Column:
     def text(path: str) -> Column:
-        # Only JSON strings count; numbers or objects in these fields are treated as absent.
-        raw = F.try_variant_get(e, path, "variant")
-        return F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(e, path, "string"))
+        # Numbers and other values in these fields are taken as their JSON text, as the narrow schema does.
+        return F.try_variant_get(e, path, "string")
 
     return F.struct(
-        text("$.id.videoId").alias("video_id"),
+        _string_id(F.try_variant_get(e, "$.id.videoId", "variant")).alias("video_id"),
         text("$.snippet.title").alias("title"),
         text("$.snippet.description").alias("description"),
         text("$.snippet.channelTitle").alias("channel_title"),
@@ -75,7 +74,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"end":true}'))
     parsed = F.from_json(wrapped, PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                                                "allowSingleQuotes": "false"})
+                                                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     staged = pages.withColumn("_page", parsed)
     corrupt = F.col("_page._corrupt").isNotNull()
     variant = F.when(corrupt, F.try_parse_json(wrapped))

@@ -48,6 +48,8 @@ class Vocabulary:
     macronutrients: frozenset[str] = frozenset()
     sports_nutrition: frozenset[str] = frozenset()
     whole_foods: frozenset[str] = frozenset()
+    unsearched: tuple[str, ...] = ()
+    """Canonical names that are no keywords themselves."""
 
     @classmethod
     def default(cls) -> "Vocabulary":
@@ -60,15 +62,17 @@ class Vocabulary:
         )
 
     @classmethod
-    def from_lexicon(cls, lexicon: DataFrame) -> "Vocabulary":
-        """Build from a lexicon table.
+    def from_lexicon(cls, lexicon: DataFrame, max_terms: int = 100_000) -> "Vocabulary":
+        """Build from a lexicon table of at most ``max_terms`` rows.
 
         Columns: keyword, match_order (NULL for forms used only as synonyms),
         canonical_name and the three category flags of the canonical name.
         """
         rows = (lexicon.select("keyword", "match_order", "canonical_name", "is_macronutrient",
                                "is_sports_nutrition", "is_whole_food")
-                .where(F.col("keyword").isNotNull()).collect())
+                .where(F.col("keyword").isNotNull()).limit(max_terms + 1).collect())
+        if len(rows) > max_terms:
+            raise ValueError(f"the lexicon has over {max_terms} terms")
         searched = sorted((r for r in rows if r.match_order is not None),
                           key=lambda r: (r.match_order, r.keyword))
         synonyms = {r.keyword: r.canonical_name for r in rows
@@ -83,8 +87,13 @@ class Vocabulary:
             macronutrients=flagged("is_macronutrient"),
             sports_nutrition=flagged("is_sports_nutrition"),
             whole_foods=flagged("is_whole_food"),
+            unsearched=tuple(sorted(r.keyword for r in rows if r.match_order is None and r.canonical_name == r.keyword)),
         )
 
+    def forms(self) -> dict[str, str]:
+        """Every form a food is written in, with its canonical name."""
+        return {form: form for form in (*self.keywords, *self.unsearched)} | self.synonyms
+
     # Column builders -----------------------------------------------------
 
     def canonical(self, name: Column) -> Column:
