@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionlens.llm.bpe import letters_and_numbers
 from mentionlens.llm.samples import labelled_sample
 
 #: Slots that letter n-grams are hashed to, and the n-gram lengths.
@@ -25,7 +26,7 @@ CENTROIDS = 4
 #: Share of a centroid's own sample that its distance limit would reject.
 REJECTED = 0.005
 
-letters = re.compile(r"[^\W\d_]+").findall
+letters = re.compile(f"[{letters_and_numbers()[0]}]+").findall
 
 
 def ngram_counts(text: str) -> np.ndarray | None:

@@ -6,11 +6,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from mentionlens.llm import language, quality, toxicity
+from mentionlens.llm import language, quality, samples, toxicity
 
 ENGLISH = "the of and to in is that for with this from are was not have they which their there about".split()
 GERMAN = "der die und das ist nicht mit sich auch auf eine werden haben wurde zwischen durch über gegen schon immer".split()
-ODD = [(-1, None, None), (-2, "", "en"), (-3, "123 !?", "de")]
+ODD = [(-1, None, None), (-2, "", "en"), (-3, "123 !?", "de"), (-4, "½ ² Ⅳ ①", "de")]
 
 
 def prose(words: list[str], seed: int, n: int = 60) -> str:
@@ -30,6 +30,15 @@ def test_languages(spark):
     assert docs.select(language.language_of("text", nothing)["nearest"]).distinct().collect()[0][0] == "und"
 
 
+def test_samples_are_bounded_repeatable_and_filtered_before_the_shuffle(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 100 == 0).cast("int").alias("label"), F.lit(1).alias("_n"))
+    chosen = samples.first_by_hash(rows, "label", "id", 60)
+    assert {row.label: row["count"] for row in chosen.groupBy("label").count().collect()} == {0: 60, 1: 50}
+    assert chosen.columns == rows.columns and not chosen.exceptAll(samples.first_by_hash(rows.repartition(3), "label", "id", 60)).count()
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_misspelled_and_quoted_terms():
     lexicon = toxicity.Lexicon({"disgusting": 2, "moron": 1, "scum": 0}, ["idio"])
     expected = {"disgusting": 0, "disgustng": 1, "disgussting": 1, "disgstin": 2, "dsgstin": None, "moron": 0, "morn": 1, "boron": 1,
