@@ -190,3 +190,15 @@ def test_only_a_single_json_object_is_a_usable_page(spark):
 def test_ranked_report_lists_every_food_in_rank_order(spark):
     mart = spark.createDataFrame([("egg", 3), ("rice", 1), ("milk", 2)], "food_name string, mention_rank int")
     assert [r.food_name for r in ranked_report(mart).collect()] == ["rice", "milk", "egg"]
+
+
+def test_pages_with_values_that_json_lacks_are_unparseable(spark):
+    bodies = ['{"items": [], "score": NaN}', '{"items": [], "score": +INF}', '{"items": [], "score": 1.5}']
+    found = quarantine_bad_responses(pages(spark, [{"body": body} for body in bodies])).collect()
+    assert sorted((row.response_id, row.reason) for row in found) == [(1, "unparseable"), (2, "unparseable")]
+
+
+def test_a_numeric_title_is_text_whatever_else_the_page_holds(spark):
+    item = '{"id": {"videoId": "v"}, "snippet": {"title": 5, "channelTitle": null}}'
+    rows = parse_search_results(pages(spark, [{"body": f'{{"items": [{item}]}}'}, {"body": f'{{"items": [{item}, 7]}}'}])).collect()
+    assert [(row.title, row.channel_title) for row in rows] == [("5", None)] * 2
