@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,7 @@ class Aligner:
             self.pieces = lambda text: [text]
         else:  # neither tokenizer has a token with a space after another character, so each word starts anew
             self.pieces = re.compile(rf"(?<=[^{BLANKS}])(?= .)", re.DOTALL).split
-        self.aligned = BatchCache(self._align, entries=300_000)
+        self.aligned = BatchCache(self._align, entries=450_000)
 
     def _align(self, pieces: list[str]) -> list[tuple | None]:
         a_lists = [found.ids for found in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -62,17 +64,15 @@ class Aligner:
         a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if not b"".join(a_bytes) == b"".join(b_bytes) == piece.encode():
             return None
-        groups, links, a_from, b_from, b_to, b_end, a_end = [], [], 0, 0, 0, 0, 0
-        for a_to, token in enumerate(a_bytes, 1):
-            a_end += len(token)
-            while b_end < a_end:
-                b_end += len(b_bytes[b_to])
-                b_to += 1
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
+        b_at = {end: at for at, end in enumerate(accumulate(map(len, b_bytes)), 1)}
+        a_names, b_names = [str(i) for i in a_ids], [str(i) for i in b_ids]
+        groups, links, a_from, b_from = [], [], 0, 0
+        for a_to, end in enumerate(accumulate(map(len, a_bytes)), 1):
+            if b_to := b_at.get(end):
+                groups.append(f"{','.join(a_names[a_from:a_to])}|{','.join(b_names[b_from:b_to])}")
                 links.append(a_ids[a_to - 1] * len(self.b_bytes) + b_ids[b_to - 1])
                 a_from, b_from = a_to, b_to
-        return len(a_ids), len(b_ids), ";".join(groups), np.array(links, np.int64).tobytes()
+        return len(a_ids), len(b_ids), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
 
     def align(self, text: str | None) -> tuple[int, int, str, bytes]:
         """As for a piece, for a whole text with a space before it; all zero or empty if the bytes differ."""
