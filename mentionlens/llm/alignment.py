@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +47,8 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)]
+        ids = range(max(max(self.a_bytes), len(pieces)) + 1)
+        self.names = np.array([f"{i}{sign}" for sign in ",|;" for i in ids], object)  # as they stand before each sign
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             self.pieces = lambda text: [text]
         else:  # neither tokenizer has a token with a space after another character, so each word starts anew
@@ -55,24 +56,30 @@ class Aligner:
         self.aligned = BatchCache(self._align, entries=450_000)
 
     def _align(self, pieces: list[str]) -> list[tuple | None]:
+        """For each piece its tokens in A and B, groups as text, and linked pairs; None if tokens don't give its bytes.
+
+        All pieces are aligned as one text, since each starts and ends with a place where both tokenizers cut.
+        """
         a_lists = [found.ids for found in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
         b_lists = self.b.encode([piece[1:] for piece in pieces], num_threads=1)
-        return list(map(self._align_piece, pieces, a_lists, b_lists))
-
-    def _align_piece(self, piece: str, a_ids: list[int], b_ids: list[int]) -> tuple | None:
-        """Numbers of tokens, groups as text, and linked pairs; None if tokens don't give the piece's bytes."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == piece.encode():
-            return None
-        b_at = {end: at for at, end in enumerate(accumulate(map(len, b_bytes)), 1)}
-        a_names, b_names = [str(i) for i in a_ids], [str(i) for i in b_ids]
-        groups, links, a_from, b_from = [], [], 0, 0
-        for a_to, end in enumerate(accumulate(map(len, a_bytes)), 1):
-            if b_to := b_at.get(end):
-                groups.append(f"{','.join(a_names[a_from:a_to])}|{','.join(b_names[b_from:b_to])}")
-                links.append(a_ids[a_to - 1] * len(self.b_bytes) + b_ids[b_to - 1])
-                a_from, b_from = a_to, b_to
-        return len(a_ids), len(b_ids), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
+        (a, a_ends, a_at, a_text), (b, b_ends, b_at, b_text) = _flat(a_lists, self.a_bytes), _flat(b_lists, self.b_bytes)
+        at = np.cumsum([0, *(len(piece.encode()) for piece in pieces)])
+        if not (a_text == b_text == "".join(pieces).encode() and (a_ends[a_at] == at).all() and (b_ends[b_at] == at).all()):
+            half = len(pieces) // 2
+            return self._align(pieces[:half]) + self._align(pieces[half:]) if half else [None]
+
+        # Ends have a zero before them, so the places of shared ends are also numbers of tokens up to there.
+        _, a_cut, b_cut = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        a_last, b_last = np.zeros(len(a), bool), np.zeros(len(b), bool)
+        a_last[a_cut[1:] - 1] = b_last[b_cut[1:] - 1] = True
+        # A group's tokens of A are written first: after those of B in earlier groups, before those in its own.
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.repeat(b_cut[:-1], np.diff(a_cut))] = self.names[a + a_last * len(self.names) // 3]
+        written[np.arange(len(b)) + np.repeat(a_cut[1:], np.diff(b_cut))] = self.names[b + b_last * 2 * len(self.names) // 3]
+        written, links = written.tolist(), (a[a_last] * len(self.b_bytes) + b[b_last]).tobytes()
+        edges = zip(pairwise((a_at + b_at).tolist()), pairwise((8 * np.searchsorted(a_cut, a_at)).tolist()))
+        return [(len(of_a), len(of_b), "".join(written[start:end])[:-1], links[first:last])
+                for of_a, of_b, ((start, end), (first, last)) in zip(a_lists, b_lists, edges)]
 
     def align(self, text: str | None) -> tuple[int, int, str, bytes]:
         """As for a piece, for a whole text with a space before it; all zero or empty if the bytes differ."""
@@ -83,6 +90,13 @@ class Aligner:
         return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
 
 
+def _flat(lists: list[list[int]], words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """All tokens of several lists, their byte ends after a zero, how many tokens come before each list, and their bytes."""
+    tokens = list(chain.from_iterable(lists))
+    parts = [words[token] for token in tokens]
+    return (np.array(tokens, np.int64), np.cumsum([0, *map(len, parts)]), np.cumsum([0, *map(len, lists)]), b"".join(parts))
+
+
 @lru_cache(maxsize=1)
 def aligner(a_file: bytes, b_file: bytes) -> Aligner:
     return Aligner(a_file, b_file)
