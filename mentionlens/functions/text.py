@@ -41,6 +41,25 @@ _BETWEEN = "\x00"
 """Separates keywords in one constant; no text or keyword holds it."""
 
 
+_WORD_START = r"(?<![\p{L}\p{Nd}]{1,2})"
+"""No letter or digit comes before. Looking back counts 16-bit units, of which rare letters have two."""
+
+
+def quoted(term: Column) -> Column:
+    """A regular expression that matches just the characters of ``term``."""
+    return F.concat(F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+def words_around(text: Column, term: Column) -> Column:
+    """Distinct words that hold ``term``: each occurrence with all letters and digits that directly adjoin it.
+
+    Overlapping occurrences all count. A word is looked for at each place where no letter or digit comes before.
+    """
+    run = F.lit(r"[\p{L}\p{Nd}]*")
+    word = F.concat(F.lit(_WORD_START + "(?=("), run, quoted(term), run, F.lit("))"))
+    return F.array_distinct(F.regexp_extract_all(text, word, F.lit(1)))
+
+
 def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False) -> Column:
     """Array of the keywords found in ``text``, in the given order.
 
@@ -54,8 +73,7 @@ def keyword_hits(text: Column, keywords: Sequence[str], whole_word: bool = False
     def found(term: Column) -> Column:
         if not whole_word:
             return text.contains(term)
-        quoted = F.concat(F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-        bounded = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
+        bounded = F.concat(F.lit(_WORD_START), quoted(term), F.lit(r"(?![\p{L}\p{Nd}])"))
         # The substring test is cheap and spares most texts the regex.
         return text.contains(term) & F.regexp_like(text, bounded)
 

@@ -139,6 +139,21 @@ def upsert_dim_channels(stored: DataFrame, stage: DataFrame, run_ts: str | datet
     return merged.unionByName(added)
 
 
+def corrected_channels(stored: DataFrame, stage: DataFrame, names: DataFrame, run_ts: str | datetime) -> DataFrame:
+    """The stored dimension with the channels of ``names`` (their channel_title_normalized) computed anew from ``stage``.
+
+    They keep their keys and created_at. Channels without any video left leave the dimension, new ones get larger keys.
+    """
+    key = "channel_title_normalized"
+    stats = aggregate_channels(channel_rows(stage).join(names, key, "left_semi")).checkpoint(eager=True)
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    known = stats.join(stored.select(key, "channel_key", "created_at"), key).withColumn("updated_at", ts)
+    new = assign_surrogate_keys(insert_if_absent(stored, stats, key), "channel_key", [key], start_after=max_key(stored, "channel_key"))
+    kept = stored.join(names, key, "left_anti").select(*CHANNEL_COLUMNS)
+    added = new.withColumns({"created_at": ts, "updated_at": ts})
+    return kept.unionByName(known.select(*CHANNEL_COLUMNS)).unionByName(added.select(*CHANNEL_COLUMNS))
+
+
 # Reference SQL (DuckDB).  Relations: food_mentions, stage_videos, nutrients_by_name.
 # Keys are numbered in natural-key order, as assign_surrogate_keys does.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionlens.operators import approx, audits, cube, documents, gaps, history, ingest, marts, nutrients, quality, reports, sketches
+from mentionlens.operators import approx, audits, cube, documents, gaps, history, ingest, inner_words, links, marts, nutrients, quality, reports, sketches
 from mentionlens.operators.dimensions import build_dim_channels as _dim_channels
 from mentionlens.operators.dimensions import build_dim_foods as _dim_foods
 from mentionlens.operators.dimensions import channel_stats
@@ -242,6 +242,18 @@ def vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.vocabulary_gaps(t.search_responses, t.vocabulary)
 
 
+def keywords_inside_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longer words in which keywords are found, and the videos that owe a food to them alone."""
+    t = SourceTables(spark, tables_dir)
+    return inner_words.keywords_inside_words(t.raw_videos, t.vocabulary)
+
+
+def linked_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web sites linked from videos, by the foods that the videos mention."""
+    t = SourceTables(spark, tables_dir)
+    return links.linked_sites(t.stage, t.mentions)
+
+
 def food_nutrient_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean nutrients of all records whose description names a food."""
     t = SourceTables(spark, tables_dir)

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 
-from mentionlens.operators import audits, cube, dimensions, documents, facts, gaps, history, ingest, marts, nutrients, quality
-from mentionlens.operators import reports, staging
+from mentionlens.operators import audits, cube, dimensions, documents, facts, gaps, history, ingest, inner_words, links, marts
+from mentionlens.operators import nutrients, quality, reports, staging
 from mentionlens.plans import bronze
 from mentionlens.sources import search_pages
 from mentionlens.streaming import reach
@@ -99,6 +99,8 @@ ORACLE_SQL: dict[str, str] = {
     "dashboard_cube": with_views(cube.DASHBOARD_CUBE_SQL),
     "build_channel_history": with_views(history.CHANNEL_HISTORY_SQL),
     "vocabulary_gaps": with_views(gaps.VOCABULARY_GAPS_SQL),
+    "keywords_inside_words": with_views(inner_words.KEYWORDS_INSIDE_WORDS_SQL),
+    "linked_sites": with_views(links.LINKED_SITES_SQL),
     "food_nutrient_profiles": with_views(nutrients.FOOD_NUTRIENT_PROFILES_SQL),
     "macronutrient_mentions": with_views(reports.MACRONUTRIENT_MENTIONS_SQL),
     "top_actual_foods": with_views(reports.TOP_ACTUAL_FOODS_SQL),

@@ -104,6 +104,11 @@ class Vocabulary:
         mapping = F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
         return F.coalesce(F.try_element_at(mapping, name), name)
 
+    def food_of(self, word: Column) -> Column:
+        """The canonical name of a word that is a form of some food, NULL for any other word."""
+        forms = [F.lit(x) for pair in sorted(self.forms().items()) for x in pair]
+        return F.try_element_at(F.create_map(*forms), word) if forms else F.lit(None).cast("string")
+
     def flags(self, name: Column) -> dict[str, Column]:
         """The three never-NULL category flags of a canonical name."""
         def member(values: frozenset[str]) -> Column:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import pytest
 
 from mentionlens.plans import new_days
-from mentionlens.plans.bronze import RAW
-from mentionlens.plans.corrections import retag_bronze
+from mentionlens.plans.bronze import LEDGER, RAW, load_bronze
+from mentionlens.plans.corrections import refresh_stored_videos, remove_channel, retag_bronze
 from mentionlens.plans.replay import replay_daily_runs
 from mentionlens.plans.star import CHANNELS, FACT, FOODS, MART, build_star
 from mentionlens.session import new_run_folder
 from mentionlens.sources.calendar import date_dimension
 from mentionlens.sources.tables import TableStore
 from mentionlens.vocabulary import Vocabulary
-from tests.builders import day, page_body, pages, raw, ts, usda
+from tests.builders import day, ledger, page_body, pages, raw, ts, usda
 
 RUN = "2026-08-02 02:00:00"
 VOCAB = Vocabulary.default()
@@ -60,6 +60,75 @@ def test_retagging_reaches_the_star_and_keeps_keys(spark, store):
     assert versions == {name: store.latest_version(name) for name in store.names()}
 
 
+def stored_like_a_full_build(store, given):
+    """Whether the stored star equals a full build from stored bronze, but for keys."""
+    full = build_star(store.read(RAW), *given)
+    foods, channels = store.read(FOODS), store.read(CHANNELS)
+    pairs = [(store.read(MART).drop("food_key"), full.mart.drop("food_key")), (foods.drop("food_key"), full.foods.drop("food_key")),
+             (channels.drop("channel_key"), full.channels.drop("channel_key"))]
+    return by_name(store.read(FACT), foods, channels) == by_name(full.fact, full.foods, full.channels) and all(
+        sorted(map(str, a.collect())) == sorted(map(str, b.collect())) for a, b in pairs)
+
+
+def keys(store):
+    return ({r.food_name: r.food_key for r in store.read(FOODS).collect()},
+            {r.channel_title_normalized: r.channel_key for r in store.read(CHANNELS).collect()})
+
+
+def sizes(store):
+    return {name: (store.latest_version(name), store.read(name).count()) for name in store.names()}
+
+
+def test_edited_videos_are_brought_up_to_date(spark, store):
+    rows = [("a", "Rice", "rice", "Pan Lab", "2022-02-01", "2022-02-02"), ("a", "Rice", "rice", "Pan Lab", "2022-02-01", "2022-02-03"),
+            ("b", "Egg", "egg", "Pan Lab", "2022-02-01", None), ("c", "Milk", "milk", "Quiet Oven", "2022-02-01", "2022-02-09"),
+            ("d", "Rice", "rice", "Quiet Oven", "2022-02-01", "2022-02-02")]
+
+    def item(video_id, title, channel="Pan Lab", description="new"):
+        return {"id": video_id, "title": title, "channel": channel, "description": description}
+
+    # Made-up pages: an edit before the last load, edits after it, and hits that lack a text.
+    landed = pages(spark, [
+        {"requested_at": ts("2022-02-03 01:00:00"), "body": page_body([item("a", "Pasta"), item("b", "Quinoa"), item("c", "Pasta")])},
+        {"requested_at": ts("2022-02-05 02:00:00"), "body": page_body([item("a", "Banana"), item("a", "Banana " + "x" * 500 + " egg", "New Kitchen"),
+                                                                      item("b", "Nothing here"), item("x", "Egg")])},
+        {"requested_at": ts("2022-02-06 02:00:00"), "body": page_body([item("a", "Pasta", description=""), item("d", "", "Pan Lab")])}])
+    given = (usda(spark, []), date_dimension(spark), VOCAB, RUN)
+    store.replace(RAW, bronze(spark, rows))
+    build_star(store.read(RAW), *given, store)
+    foods, channels = keys(store)
+    edited = {row.video_id: tuple(row)[1:] for row in refresh_stored_videos(store, landed, *given).collect()}
+    assert edited == {"a": (("Banana " + "x" * 500)[:500], "new", "New Kitchen", "banana,egg"), "b": ("Nothing here", "new", "Pan Lab", "")}
+    assert sorted(r.mentioned_foods for r in store.read(RAW).collect()) == ["", "banana,egg", "banana,egg", "milk", "rice"]
+    assert stored_like_a_full_build(store, given)
+    now_foods, now_channels = keys(store)
+    assert now_channels == channels | {"new kitchen": 3} and now_foods["rice"] == foods["rice"] and now_foods["banana"] > max(foods.values())
+    before = sizes(store)
+    assert refresh_stored_videos(store, landed, *given).count() == 0 and sizes(store) == before
+
+
+def test_a_removed_channel_stays_away(spark, store):
+    rows = [("a", "Rice", "rice", "Pan Lab", "2022-02-01", "2022-02-02"), ("a", "Rice", "rice", "Other Name", "2022-02-01", "2022-02-03"),
+            ("b", "Egg", "egg,rice", "Quiet Oven", "2022-02-01", "2022-02-02"), ("c", "Milk", "milk", " pan lab", "2022-02-01", None),
+            ("d", "Egg", "egg", "Quiet Oven", "2022-02-01", None), ("e", "Egg", "egg", None, "2022-02-01", None)]
+    landed = pages(spark, [{"body": page_body([{"id": "d", "title": "Egg", "channel": "PAN LAB "}, {"id": "n", "title": "Egg", "channel": "Pan Lab"}])}])
+    given = (usda(spark, []), date_dimension(spark), VOCAB, RUN)
+    store.replace(RAW, bronze(spark, rows))
+    store.replace(LEDGER, ledger(spark, ["a", "b"]))
+    build_star(store.read(RAW), *given, store)
+    foods, channels = keys(store)
+    found = {row.food_name: tuple(row)[1:] for row in remove_channel(store, "pan lab", landed, *given).collect()}
+    assert found == {"egg": (2, 1, 1, 1), "rice": (2, 1, 2, 2), "milk": (1, 0, 3, None)}
+    assert sorted(r.video_id for r in store.read(RAW).collect()) == ["b", "e"]
+    assert sorted(r.video_id for r in store.read(LEDGER).collect()) == ["a", "b", "c", "d", "n"]
+    assert stored_like_a_full_build(store, given)
+    assert keys(store) == ({name: foods[name] for name in ("egg", "rice")}, {"quiet oven": channels["quiet oven"]})
+    before = sizes(store)
+    remove_channel(store, "Pan Lab", landed, *given)
+    assert sizes(store) == before
+    assert load_bronze(store, landed, VOCAB, RUN, backfill=True).added.count() == 0
+
+
 def test_new_days_are_read_alone_and_open_videos_are_tried_again(spark, store):
     rows = [("a", "t", "rice", "Pan Lab", "2022-02-01", "2022-02-02"), ("n", "t", "egg", None, "2022-02-01", "2022-02-02"),
             ("o", "t", "egg", "Pan Lab", "1970-01-01", None),

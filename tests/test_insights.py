@@ -7,8 +7,10 @@ import pytest
 from mentionlens.operators.cube import dashboard_cube
 from mentionlens.operators.gaps import vocabulary_gaps
 from mentionlens.operators.history import channel_history
+from mentionlens.operators.inner_words import keywords_inside_words
+from mentionlens.operators.links import linked_sites
 from mentionlens.operators.nutrients import food_nutrient_profiles
-from mentionlens.operators.staging import stage_videos
+from mentionlens.operators.staging import food_mentions, stage_videos
 from mentionlens.vocabulary import Vocabulary
 from tests.builders import day, page_body, pages, raw, ts, usda
 
@@ -56,3 +58,27 @@ def test_records_belong_to_the_food_named_first(spark):
     rows = [{"fdc_id": i, "food_name": name, "protein_g": protein} for i, (name, protein) in enumerate(names.items())]
     found = {row.food_name: (row.n_records, row.protein_g, row.fat_g) for row in food_nutrient_profiles(usda(spark, rows), VOCAB).collect()}
     assert found == {"egg": (2, 10.0, None), "protein bar": (2, 10.0, None), "fat": (1, 1.0, None)}
+
+
+def test_words_that_hold_a_keyword_by_accident(spark):
+    def video(video_id, title, description=""):
+        return {"video_id": video_id, "title": title, "description": description}
+
+    rows = [video("a", "Fatigue!", "FATIGUE and a fat-free day"), video("b", "fatigue"), video("b", "Fatigue"), video("c", "fatigue"),
+            video("c", "Low fat"), video("d", "Bagels, protein bars"), video("e", "x fat2fat \U0001d400fat \U0001f600fatty", "é"), video("f", None, "")]
+    found = {tuple(row) for row in keywords_inside_words(raw(spark, rows), VOCAB).collect()}
+    assert found == {("fat", "fatigue", "fat", 3, 1), ("fat", "fat2fat", "fat", 1, 1), ("fat", "fatty", "fat", 1, 1), ("fat", "\U0001d400fat", "fat", 1, 1),
+                     ("gel", "bagels", "energy gel", 1, 1), ("bagel", "bagels", "bagel", 1, 1), ("protein bar", "protein bars", "protein bar", 1, 0)}
+
+
+def test_sites_count_videos_and_channels_once(spark):
+    def video(video_id, channel, description, foods="egg"):
+        return {"video_id": video_id, "title": "t", "channel_title": channel, "description": description, "mentioned_foods": foods,
+                "published_at": ts("2024-01-02 08:00:00")}
+
+    rows = [video("a", "Lab", "HTTPS://Shop.example./x http://shop.example:80 http://", "egg,rice"), video("a", "lab ", "no link"),
+            video("a", "Pan", "http://shop.example"), video("b", None, "(http://http://b-1.example)"), video("c", "Lab", "https://shop.example...")]
+    stage = stage_videos(raw(spark, rows + rows))
+    found = {tuple(row) for row in linked_sites(stage, food_mentions(stage, VOCAB)).collect()}
+    assert found == {("shop.example", "egg", 2, 2, 2 / 3), ("shop.example", "rice", 1, 2, 1.0), ("http", "egg", 1, 0, 1 / 3),
+                     ("b-1.example", "egg", 1, 0, 1 / 3)}
