@@ -229,15 +229,14 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
                     ids, block = [np.concatenate(ids)], [np.concatenate(block)]
                 for i in range(0, len(some), 1024):
                     scores, found = best(some[i : i + 1024], some_ids[i : i + 1024], block[0], ids[0], k)
-                    ends = pa.array(np.arange(0, scores.size + 1, scores.shape[1]), pa.int32())
-                    lists = [pa.ListArray.from_arrays(ends, pa.array(values.ravel())) for values in (-scores, found)]
-                    yield pa.RecordBatch.from_arrays([part["id"].slice(i, 1024), *lists], ["query_id", "minus", "ids"])
+                    met = scores > -inf
+                    asked = np.repeat(some_ids[i : i + 1024], met.sum(1))
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, (asked, found[met], scores[met]))), ["query_id", "vec_id", "score"])
 
     cells = f"cell long, query boolean, id long, vector {vectors.schema[vector].dataType.simpleString()}"
     wanted = rows.where("query").select("id", "vector")
     met = index.mapInArrow(place, cells).unionAll(wanted.mapInArrow(visit, cells)).repartition("cell")
-    found = met.sortWithinPartitions("cell", "query").mapInArrow(search, "query_id long, minus array<double>, ids array<long>")
-    merged = found.groupBy("query_id").agg(F.flatten(F.collect_list(F.arrays_zip("minus", "ids"))).alias("all"))
-    ranked = F.slice(F.array_sort(F.array_distinct(F.filter("all", lambda x: x["minus"] < F.lit(inf)))), 1, k)
-    return merged.select("query_id", F.posexplode(ranked)).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), F.col("col.ids").alias("vec_id"), (-F.col("col.minus")).alias("score"))
+    found = met.sortWithinPartitions("cell", "query").mapInArrow(search, "query_id long, vec_id long, score double")
+    # A row met in two tables has one rank. Spark applies the limit in each task before it shuffles.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
