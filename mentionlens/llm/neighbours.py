@@ -32,6 +32,8 @@ CHANCE = 0.8
 BLOCK = 2048
 #: Products computed at once in full precision.
 PAIRS = 32_768
+#: Candidates that a task holds back to drop those that nearer ones of the same query push out.
+HELD = 1_000_000
 #: Bucket width in standard deviations of a projection.
 WIDTH = 3.0
 #: Buckets less likely than this to hold a neighbour are never listed.
@@ -127,19 +129,31 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
     return scores, found
 
 
+def nearest(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best candidates of each query in several lists of queries, ids and scores; repeated ones count once."""
+    asked, ids, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, -scores, asked))
+    asked, ids, scores = asked[order], ids[order], scores[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (asked[1:] != asked[:-1]) | (ids[1:] != ids[:-1])
+    asked, ids, scores = asked[new], ids[new], scores[new]
+    near = np.arange(len(ids)) - np.searchsorted(asked, asked) < k
+    return asked[near], ids[near], scores[near]
+
+
 def fit(rows: DataFrame, n: int, k: int) -> Hashes:
     """Draws the projections, measures how near neighbours are, and counts the rows of every bucket."""
     longest = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") ** 2)))).first()[0]
     some = rows.orderBy(F.xxhash64("id"), "id").limit(PROBED_ROWS).collect()
     probes, probe_ids = np.array([r.vector for r in some], np.float64), np.array([r.id for r in some])
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, _ = best(probes, probe_ids, matrix(batch["vector"]), batch["id"].to_numpy(), k)
             at = np.repeat(np.arange(len(probes)), found.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found.ravel())], ["probe", "score"])
 
-    scores = rows.mapInArrow(nearest, "probe long, score double").where(F.col("score") > -inf)
+    scores = rows.mapInArrow(compare, "probe long, score double").where(F.col("score") > -inf)
     place = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score")))
     kth = scores.withColumn("place", place).where(F.col("place") <= k).groupBy("probe").agg(F.min("score").alias("kth"))
     lengths = np.linalg.norm(probes, axis=1)
@@ -210,7 +224,13 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compares the queries of each block with its rows, which come first."""
-        now, ids, block = None, [], []
+        now, ids, block, held = None, [], [], []
+
+        def rows_held() -> Iterator[pa.RecordBatch]:
+            columns = list(map(pa.array, held[0]))
+            for i in range(0, len(columns[0]), PAIRS):
+                yield pa.RecordBatch.from_arrays([column.slice(i, PAIRS) for column in columns], ["query_id", "vec_id", "score"])
+
         for batch in batches:
             kinds = np.stack([batch["cell"].to_numpy(), batch["query"].to_numpy(zero_copy_only=False)])
             starts = [0, *(np.flatnonzero((kinds[:, 1:] != kinds[:, :-1]).any(0)) + 1).tolist(), len(batch)]
@@ -230,8 +250,15 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
                 for i in range(0, len(some), 1024):
                     scores, found = best(some[i : i + 1024], some_ids[i : i + 1024], block[0], ids[0], k)
                     met = scores > -inf
-                    asked = np.repeat(some_ids[i : i + 1024], met.sum(1))
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, (asked, found[met], scores[met]))), ["query_id", "vec_id", "score"])
+                    held.append((np.repeat(some_ids[i : i + 1024], met.sum(1)), found[met], scores[met]))
+                    if sum(len(asked) for asked, *_ in held) > HELD:
+                        held = [nearest(held, k)]
+                        if len(held[0][0]) > HELD // 2:  # too many queries to wait for nearer candidates
+                            yield from rows_held()
+                            held = []
+        if held:
+            held = [nearest(held, k)]
+            yield from rows_held()
 
     cells = f"cell long, query boolean, id long, vector {vectors.schema[vector].dataType.simpleString()}"
     wanted = rows.where("query").select("id", "vector")

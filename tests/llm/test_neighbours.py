@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from mentionlens.llm.neighbours import best, nearest_vectors
+from mentionlens.llm.neighbours import best, nearest, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -51,6 +51,12 @@ def test_ties_at_the_edge_go_to_the_smallest_ids():
         assert found[0].tolist() == expected and scores[0].tolist() == [*range(11, 1, -1), *[1] * 10]
 
 
+def test_nearer_candidates_push_others_out():
+    lists = [([7, 7, 5], [1, 2, 9], [0.5, 0.9, 0.1]), ([7, 7, 7], [2, 4, 3], [0.9, 0.5, 0.5])]
+    found = nearest([tuple(map(np.array, columns)) for columns in lists], 3)
+    assert [column.tolist() for column in found] == [[5, 7, 7, 7], [9, 2, 1, 3], [0.1, 0.9, 0.5, 0.5]]
+
+
 def test_recall_of_scattered_vectors_among_tight_clusters(spark):
     random = np.random.default_rng(11)
     centres = random.standard_normal((80, 24)) - 6 * np.eye(1, 24)
