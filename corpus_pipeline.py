@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, which are written before
 the next stage reads them. All stages but the last return the columns of ``documents``.
+
+Every stage takes a NULL text for an empty one, and a NULL source for a source of its own. Rows repeated in full are
+copies, of which one stays. Extra columns are kept, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,10 +40,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Adds the token ids of each text, and whether they decode to that very text."""
+    """Adds ``token_ids`` and ``exact``, whether they decode to that very text; columns of these names are replaced."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     made = bpe.round_trip(docs["text"], path)
-    return docs.select("*", made["ids"].alias("token_ids"), (made["decoded"] == F.coalesce("text", F.lit(""))).alias("exact"))
+    return docs.withColumns({"token_ids": made["ids"], "exact": made["decoded"] == F.coalesce("text", F.lit(""))})
 
 
 STAGES = [

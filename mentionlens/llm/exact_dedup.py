@@ -35,11 +35,11 @@ def find_copies(docs: DataFrame, key: Column, doc_id: str = "doc_id", keep: list
     Returns every row with the columns ``keep`` (all by default) and a struct ``into`` of ``keep_id``
     (smallest id of the group), ``group_size`` and ``kept`` (true for one row of each group). A NULL key
     counts as empty. Rows with a NULL id stay only if their group has no other; of repeated rows with one
-    id, one stays. An empty table gives an empty result.
+    id, one stays. A column named like ``into`` is replaced. An empty table gives an empty result.
     """
     ident = F.struct(docs[doc_id].isNull().alias("unknown"), docs[doc_id].alias("id"))
     rows = docs.select(
-        F.struct(*(docs[c] for c in keep or docs.columns)).alias("row"), ident.alias("ident"),
+        F.struct(*(docs[c] for c in keep or docs.columns if c.lower() != into.lower())).alias("row"), ident.alias("ident"),
         F.coalesce(key, F.lit("")).cast("binary").alias("body"), F.lit("").cast("binary").alias("group"))
     found, at, width = [], 1, FIRST_BYTES
     while True:

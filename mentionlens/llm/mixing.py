@@ -109,12 +109,13 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", doc
                 into: str | None = None, **targets) -> DataFrame:
     """``docs`` with each row as often as its source's weight asks for.
 
-    If ``into`` names a column, it gets a struct of the ``turn`` (pass over the source, from 0), the ``place``
+    If ``into`` names a column, new or not, it gets a struct of the ``turn`` (pass over the source, from 0), the ``place``
     in the order of that pass, and the source's ``weight``. A NULL source is a source of its own; NULL texts
     count one token, as empty ones do; fully repeated rows share their places. An empty table gives an empty
     result. ``targets`` are those of :func:`plan_mixture`.
     """
-    row, plan = F.struct(*(docs[c] for c in docs.columns)).alias("row"), plan_mixture(docs, source, text, doc_id, **targets)
+    kept = [docs[name] for name in docs.columns if not into or name.lower() != into.lower()]
+    row, plan = F.struct(*kept).alias("row"), plan_mixture(docs, source, text, doc_id, **targets)
     keyed = docs.select(row, docs[source].alias("of"), F.xxhash64(docs[doc_id], docs[text]).alias("ident"))
     turns = keyed.join(plan, F.col("of").eqNullSafe(F.col("source"))).withColumn("turn", F.explode(F.sequence(F.lit(0), "passes")))
     turns = turns.withColumn("place", place(F.col("ident"), F.col("turn"))).where("turn < passes or place <= cut")

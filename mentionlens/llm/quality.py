@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlens.llm.samples import first_by_hash
+from mentionlens.llm.stored import unused_name
 
 #: Labelled documents of each class that the rules are fitted on at most.
 SAMPLE = 10_000
@@ -26,16 +27,17 @@ PENALTY = 0.002
 
 def with_statistics(docs: DataFrame, text: str = "text") -> tuple[DataFrame, list[str]]:
     """Adds statistics of each whole text, and returns their names; NULL counts as empty."""
-    words, lines = F.col("_words"), F.col("_lines")
-    chars = F.greatest(F.lit(1), F.length("_text"))
+    whole, in_words, in_lines = (unused_name(docs, name) for name in ("_text", "_words", "_lines"))
+    words, lines = F.col(in_words), F.col(in_lines)
+    chars = F.greatest(F.lit(1), F.length(whole))
 
     def share(pattern: str) -> Column:
-        return F.regexp_count("_text", F.lit(pattern)) / chars
+        return F.regexp_count(whole, F.lit(pattern)) / chars
 
     statistics = {
-        "chars": F.length("_text"),
+        "chars": F.length(whole),
         "words": F.size(words),
-        "chars_per_word": F.length("_text") / F.size(words),
+        "chars_per_word": F.length(whole) / F.size(words),
         "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
         "words_per_line": F.size(words) / F.size(lines),
         "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
@@ -46,9 +48,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> tuple[DataFrame, lis
         "commas": share(","),
     }
     prefixed = {f"_stat_{name}": value.cast("double") for name, value in statistics.items()}
-    split = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumns(
-        {"_words": F.split("_text", r"\s+"), "_lines": F.split("_text", "\n")})
-    return split.withColumns(prefixed).drop("_text", "_words", "_lines"), list(prefixed)
+    split = docs.withColumn(whole, F.coalesce(text, F.lit(""))).withColumns(
+        {in_words: F.split(whole, r"\s+"), in_lines: F.split(whole, "\n")})
+    return split.withColumns(prefixed).drop(whole, in_words, in_lines), list(prefixed)
 
 
 def tree_rules(description: str) -> set[frozenset[tuple[int, str, float]]]:
