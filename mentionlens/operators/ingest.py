@@ -60,8 +60,8 @@ def with_published_time(hits: DataFrame) -> DataFrame:
             .where(F.col("published_at").isNotNull()))
 
 
-def shape_bronze_rows(first_hits: DataFrame) -> DataFrame:
-    """Bronze shape of chosen hits: texts cut after matching, watch URL, year from the text."""
+def shape_bronze_rows(first_hits: DataFrame, *kept: str) -> DataFrame:
+    """Bronze shape of chosen hits: texts cut after matching, watch URL, year from the text; ``kept`` columns follow as they are."""
     return first_hits.select(
         "video_id",
         F.substring("title", 1, TITLE_LIMIT).alias("title"),
@@ -71,6 +71,7 @@ def shape_bronze_rows(first_hits: DataFrame) -> DataFrame:
         F.concat(F.lit(WATCH_URL_PREFIX), F.col("video_id")).alias("url"),
         F.array_join("keywords", ",").alias("mentioned_foods"),
         F.substring("published_text", 1, 4).try_cast("int").alias("year"),
+        *kept,
     )
 
 

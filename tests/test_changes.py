@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from mentionlens.plans import new_days
@@ -154,10 +156,12 @@ def test_new_days_are_read_alone_and_open_videos_are_tried_again(spark, store):
     assert versions == {name: (store.latest_version(name), store.read(name).count()) for name in store.names()}
 
 
-def test_replayed_runs_depend_on_each_other(spark, store):
-    def landed(at, *items):
-        return {"requested_at": ts(at), "body": page_body([{"id": v, "title": title, "published": p, "description": ""} for v, title, p in items])}
+def landed(at, *items):
+    """A made-up page of (id, title, published) items."""
+    return {"requested_at": ts(at), "body": page_body([{"id": v, "title": title, "published": p, "description": ""} for v, title, p in items])}
 
+
+def test_replayed_runs_depend_on_each_other(spark, store):
     # Made-up pages: an old video, one found again, and a future one that moves the cursor past all others.
     rows = [landed("2026-03-01 02:05:00", ("a", "rice", "2026-02-28T10:00:00Z"), ("old", "rice", "2026-01-01T10:00:00Z")),
             landed("2026-03-02 02:05:00", ("a", "rice", "2026-02-28T10:00:00Z"), ("b", "egg", "2026-03-01T10:00:00Z"),
@@ -173,3 +177,34 @@ def test_replayed_runs_depend_on_each_other(spark, store):
     assert {r.video_id: str(r.loaded_at)[:10] for r in store.read(RAW).collect()} == {
         "a": "2026-03-01", "b": "2026-03-02", "f": "2026-03-04", "c": "2026-03-04"}
     assert store.read("processed_videos").count() == 4
+
+
+def test_replayed_runs_follow_edited_publish_times(spark, store):
+    # Made-up pages: "v" is too old when first found, and its later publish time then moves the cursor past "c".
+    rows = [landed("2026-03-01 02:05:00", ("a", "rice", "2026-02-28T10:00:00Z")),
+            landed("2026-03-02 02:05:00", ("v", "egg", "2026-02-25T10:00:00Z")),
+            landed("2026-03-03 02:05:00", ("v", "egg", "2026-03-02T10:00:00Z")),
+            landed("2026-03-04 02:05:00", ("c", "milk", "2026-03-01T10:00:00Z")),
+            landed("2026-03-05 02:05:00", ("v", "egg", "2026-03-04T10:00:00Z")),
+            landed("2026-03-06 02:05:00", ("d", "milk", "2026-03-03T10:00:00Z"))]
+    runs = replay_daily_runs(store, pages(spark, rows), VOCAB).orderBy("run_date").collect()
+    assert [tuple(run) for run in runs] == [
+        (day("2026-03-01"), ts("2026-02-22 02:00:00"), 1, 1, 1), (day("2026-03-02"), ts("2026-02-28 10:00:00"), 0, 0, 1),
+        (day("2026-03-03"), ts("2026-02-28 10:00:00"), 1, 1, 2), (day("2026-03-04"), ts("2026-03-02 10:00:00"), 0, 0, 2),
+        (day("2026-03-05"), ts("2026-03-02 10:00:00"), 1, 0, 2), (day("2026-03-06"), ts("2026-03-02 10:00:00"), 1, 1, 3)]
+    assert {r.video_id: (str(r.published_at), str(r.loaded_at)) for r in store.read(RAW).collect()} == {
+        "a": ("2026-02-28 10:00:00", "2026-03-01 02:00:00"), "v": ("2026-03-02 10:00:00", "2026-03-03 02:00:00"),
+        "d": ("2026-03-03 10:00:00", "2026-03-06 02:00:00")}
+
+
+def test_replaying_many_days_takes_no_job_per_day(spark, store):
+    days = [ts("2025-01-02 02:05:00") + timedelta(days=n) for n in range(60)]
+    rows = [landed(str(at), (f"v{n}", "rice", f"{at - timedelta(days=1):%Y-%m-%dT%H:%M:%SZ}")) for n, at in enumerate(days)]  # made up
+    spark.sparkContext.setJobGroup("replay", "many days")
+    try:
+        runs = replay_daily_runs(store, pages(spark, rows), VOCAB)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("replay")
+    assert 0 < len(jobs) < len(days)
+    assert [run.total_videos for run in runs.orderBy("run_date").collect()] == list(range(1, 61))
